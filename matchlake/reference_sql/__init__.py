@@ -1,0 +1,18 @@
+"""Reference SQL for DuckDB: what a query returns, stated independently of its Spark code.
+
+Each ``<query>.sql`` file here runs over the landed tables registered as views
+under their own names.  Tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to DuckDB SQL, for every statement in this folder."""
+    out = {}
+    for item in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
+        if item.name.endswith(".sql") and not item.name.startswith("_"):
+            out[item.name[:-4]] = item.read_text()
+    return out
