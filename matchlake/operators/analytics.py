@@ -94,12 +94,14 @@ def league_table(matches: DataFrame, include_one_sided: bool = False) -> DataFra
     )
 
 
-STANDINGS_ORDER = (F.col("points").desc(), F.col("gd").desc_nulls_first(), F.col("team").asc())
+def standings_order() -> list[Column]:
+    """Points descending, goal difference descending with nulls first, then team name."""
+    return [F.col("points").desc(), F.col("gd").desc_nulls_first(), F.col("team").asc()]
 
 
 def standings_all_seasons(matches: DataFrame) -> DataFrame:
     """Full table of every season, ranked from 1 within each season."""
-    w = Window.partitionBy("season").orderBy(*STANDINGS_ORDER)
+    w = Window.partitionBy("season").orderBy(*standings_order())
     return league_table(matches).select(
         "season", F.row_number().over(w).alias("rank"), "team", "points", "gf", "ga", "gd"
     )

@@ -149,7 +149,7 @@ def attach_game(player_feed: DataFrame, collapsed: DataFrame) -> DataFrame:
     )
     return player_feed.select("src_row", "season", "game_id").join(
         games, ["season", "game_id"], "inner"
-    )
+    ).select("src_row", "season", "game_id", "date", "home_team", "away_team")
 
 
 def _stored_teams(children: DataFrame) -> DataFrame:
