@@ -16,22 +16,20 @@ from matchlake.schemas import METRIC
 # 'nan', 'inf', '1d', '1_000') is not a number.
 _NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
-_INT_MIN = -2147483648
-_INT_MAX = 2147483647
 
 
 def lenient_int(c: Column | str) -> Column:
     """Count text to int: truncate toward zero, 0 for null, junk or out of 32-bit range.
 
-    '89.9' gives 89, '-3.9' gives -3, '1e2' gives 100, ' 4 ' gives 4.  A plain
-    ``try_cast(... as int)`` would turn '3.9' into null and accept '1d', so the text
-    is validated with a regex and parsed as a double first.
+    '89.9' gives 89, '-3.9' gives -3, '1e2' gives 100, ' 4 ' gives 4.  The text is
+    first matched against a plain decimal-number pattern (so 'nan', 'inf', '1d'
+    and '1_000' are junk), then read as a double and truncated to int; a value
+    beyond 32 bits makes the second ``try_cast`` null.  A direct
+    ``try_cast(... as int)`` would turn '3.9' into null.
     """
     c = F.col(c) if isinstance(c, str) else c
     number = F.regexp_extract(c, _NUMBER, 1)
-    value = F.when(number != "", number.try_cast("double"))
-    in_range = (value > F.lit(_INT_MIN - 1.0)) & (value < F.lit(_INT_MAX + 1.0))
-    return F.coalesce(F.when(in_range, value.cast("int")), F.lit(0))
+    return F.coalesce(number.try_cast("double").try_cast("int"), F.lit(0))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.frames import literal
+
 from matchlake.operators.clean import GAME_VALUES, _game_value, collapse_games, with_canonical, canonical_lookup
 from matchlake.operators.load import NATURAL_KEY, match_candidates
 from matchlake.rules import STARTERS, SUBSTITUTE
@@ -37,7 +39,7 @@ def conflicting_game_rows(match_feed: DataFrame) -> DataFrame:
 
 def ignored_corrections(match_feed: DataFrame, cutoff) -> DataFrame:
     """Matches stored from rows fetched by ``cutoff`` whose values the current feed changes."""
-    stored = match_candidates(collapse_games(match_feed.where(F.col("fetched_at") <= F.lit(cutoff))))
+    stored = match_candidates(collapse_games(match_feed.where(F.col("fetched_at") <= literal(cutoff))))
     current = match_candidates(collapse_games(match_feed))
     values = ("home_score", "away_score", "home_xg", "away_xg")
     s = stored.select(*NATURAL_KEY, *[F.col(v).alias(f"stored_{v}") for v in values])

@@ -16,18 +16,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from matchlake.functions.frames import literal_rows
 from matchlake.operators.analytics import standings_all_seasons
 from matchlake.rules import EXPECTED_MATCHES_PER_SEASON
 from matchlake.sources.feeds import for_seasons
 from matchlake.sources.warehouse import Tables
 
 SOURCES = ("matches", "player_stats", "lineups")
+SEASONS = StructType([StructField("season", StringType())])
+CHAMPIONS = StructType(
+    [StructField("season", StringType()), StructField("team", StringType()), StructField("points", LongType())]
+)
 
 
 def season_frame(spark: SparkSession, seasons: Sequence[str]) -> DataFrame:
     """A one-column frame of requested season labels (parameters, not data)."""
-    return spark.createDataFrame([(str(s),) for s in sorted(set(seasons))], "season string")
+    return literal_rows(spark, [(str(s),) for s in sorted(set(seasons))], SEASONS)
 
 
 def _child_ids(child: DataFrame) -> DataFrame:
@@ -35,26 +41,43 @@ def _child_ids(child: DataFrame) -> DataFrame:
     return child.where(F.col("match_id").isNotNull()).select("season", "match_id").distinct()
 
 
-def _linked_ids(tables: Tables, name: str) -> DataFrame:
-    """Distinct ids of stored matches that have at least one row in child table ``name``."""
-    ids = tables.matches.select("season", F.col("id").alias("match_id"))
-    return _child_ids(tables.get(name)).join(ids, ["season", "match_id"], "left_semi")
-
+def coverage(tables: Tables, seasons: DataFrame) -> DataFrame:
+    """Per requested season, in one pass: matches, coverage, missing and ghost counts.
 
-def volume(tables: Tables, seasons: DataFrame) -> DataFrame:
-    """Per requested season: total_matches, matches_with_stats, matches_with_lineups (zeros if none)."""
+    The stored match ids and each child table's distinct (season, match_id) are
+    tagged, unioned and grouped once by (season, match_id); no join is needed.
+    Child ids are reduced map-side first, so a match with a huge number of child
+    rows contributes one row per partition.  Seasons with no rows get zeros.
+    """
     tagged = (
-        tables.matches.select("season", F.lit(0).alias("t"))
-        .unionByName(_linked_ids(tables, "player_stats").select("season", F.lit(1).alias("t")))
-        .unionByName(_linked_ids(tables, "lineups").select("season", F.lit(2).alias("t")))
+        tables.matches.select("season", F.col("id").alias("match_id"), F.lit(0).alias("t"))
+        .unionByName(_child_ids(tables.player_stats).withColumn("t", F.lit(1)))
+        .unionByName(_child_ids(tables.lineups).withColumn("t", F.lit(2)))
         .join(seasons, "season", "left_semi")
     )
-    counts = tagged.groupBy("season").agg(
-        *[F.count_if(F.col("t") == i).cast("bigint").alias(n) for i, n in enumerate(
-            ("total_matches", "matches_with_stats", "matches_with_lineups"))]
+    per_id = tagged.groupBy("season", "match_id").agg(
+        F.max(F.col("t") == 0).alias("m"), F.max(F.col("t") == 1).alias("s"), F.max(F.col("t") == 2).alias("l")
+    )
+    m, st, li = F.col("m"), F.col("s"), F.col("l")
+    counts = per_id.groupBy("season").agg(
+        F.count_if(m).alias("total_matches"),
+        F.count_if(m & st).alias("matches_with_stats"),
+        F.count_if(m & li).alias("matches_with_lineups"),
+        F.count_if(m & ~st).alias("missing_stats"),
+        F.count_if(m & ~li).alias("missing_lineups"),
+        F.count_if(st & ~m).alias("ghost_stats"),
+        F.count_if(li & ~m).alias("ghost_lineups"),
     )
-    return seasons.join(counts, "season", "left").fillna(
-        0, subset=["total_matches", "matches_with_stats", "matches_with_lineups"]
+    names = ["total_matches", "matches_with_stats", "matches_with_lineups", "missing_stats",
+             "missing_lineups", "ghost_stats", "ghost_lineups"]
+    out = seasons.join(counts, "season", "left").fillna(0, subset=names)
+    return out.select("season", *[F.col(n).cast("bigint").alias(n) for n in names])
+
+
+def volume(tables: Tables, seasons: DataFrame) -> DataFrame:
+    """Per requested season: total_matches, matches_with_stats, matches_with_lineups (zeros if none)."""
+    return coverage(tables, seasons).select(
+        "season", "total_matches", "matches_with_stats", "matches_with_lineups"
     )
 
 
@@ -64,11 +87,14 @@ def season_volume(tables: Tables, season: str) -> DataFrame:
     return volume(tables.for_seasons([season]), season_frame(spark, [season]))
 
 
-def approx_season_volume(tables: Tables, rsd: float = 0.01) -> DataFrame:
-    """Coverage of every stored season with HyperLogLog++ distinct estimates.
+def approx_season_volume(tables: Tables, lg_k: int = 12) -> DataFrame:
+    """Coverage of every stored season with HyperLogLog sketches for the distinct counts.
 
-    No distinct shuffle is needed: each partition builds a sketch and sketches
-    merge.  With ``rsd`` 1% the 5% bound holds far beyond 95% of runs.
+    Each partition builds a compact DataSketches HLL sketch per season and the
+    sketches merge, so no distinct shuffle is needed.  ``lg_k`` 12 gives a
+    relative standard error near 1.6%, so estimates fall within 5% of the exact
+    count in well over 95% of runs.  Child ids are first restricted to stored
+    matches, as the exact counts are.
     """
     ids = tables.matches.select("season", F.col("id").alias("match_id"))
 
@@ -77,15 +103,16 @@ def approx_season_volume(tables: Tables, rsd: float = 0.01) -> DataFrame:
             ids, ["season", "match_id"], "left_semi"
         )
 
+    none = F.lit(None).cast("long")
     tagged = (
-        tables.matches.select("season", F.lit(None).cast("long").alias("s"), F.lit(None).cast("long").alias("l"), F.lit(1).alias("m"))
-        .unionByName(linked(tables.player_stats).select("season", F.col("match_id").alias("s"), F.lit(None).cast("long").alias("l"), F.lit(0).alias("m")))
-        .unionByName(linked(tables.lineups).select("season", F.lit(None).cast("long").alias("s"), F.col("match_id").alias("l"), F.lit(0).alias("m")))
+        ids.select("season", none.alias("s"), none.alias("l"), F.lit(1).alias("m"))
+        .unionByName(linked(tables.player_stats).select("season", F.col("match_id").alias("s"), none.alias("l"), F.lit(0).alias("m")))
+        .unionByName(linked(tables.lineups).select("season", none.alias("s"), F.col("match_id").alias("l"), F.lit(0).alias("m")))
     )
     return tagged.groupBy("season").agg(
         F.sum("m").cast("bigint").alias("total_matches"),
-        F.approx_count_distinct("s", rsd).cast("double").alias("matches_with_stats"),
-        F.approx_count_distinct("l", rsd).cast("double").alias("matches_with_lineups"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("s", lg_k)).cast("double").alias("matches_with_stats"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("l", lg_k)).cast("double").alias("matches_with_lineups"),
     ).where(F.col("total_matches") > 0)
 
 
@@ -120,21 +147,10 @@ def check_volume(tables: Tables, season: str, expected: int = EXPECTED_MATCHES_P
 
 def consistency(tables: Tables, seasons: DataFrame) -> DataFrame:
     """Per season: stored matches, matches missing stats or lineups, and ghost child ids."""
-    ids = tables.matches.select("season", F.col("id").alias("match_id"))
-    all_ids = tables.matches.select(F.col("id").alias("match_id"))
-    parts = [ids.select("season", F.lit("matches").alias("k"))]
-    for name, tag in (("player_stats", "stats"), ("lineups", "lineups")):
-        child = _child_ids(tables.get(name))
-        parts.append(ids.join(child, ["season", "match_id"], "left_anti").select("season", F.lit(f"missing_{tag}").alias("k")))
-        parts.append(child.join(all_ids, "match_id", "left_anti").select("season", F.lit(f"ghost_{tag}").alias("k")))
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    kinds = ("matches", "missing_stats", "missing_lineups", "ghost_stats", "ghost_lineups")
-    counts = tagged.join(seasons, "season", "left_semi").groupBy("season").agg(
-        *[F.count_if(F.col("k") == k).cast("bigint").alias(k) for k in kinds]
+    return coverage(tables, seasons).select(
+        "season", F.col("total_matches").alias("matches"), "missing_stats", "missing_lineups",
+        "ghost_stats", "ghost_lineups",
     )
-    return seasons.join(counts, "season", "left").fillna(0, subset=list(kinds))
 
 
 def consistency_checks(cons: DataFrame) -> DataFrame:
@@ -201,7 +217,7 @@ def champion_checks(matches: DataFrame, seasons: DataFrame, champions: DataFrame
 def _expected_champion(spark: SparkSession, season: str, champion: tuple[str, int] | None) -> DataFrame | None:
     if champion is None:
         return None
-    return spark.createDataFrame([(season, champion[0], int(champion[1]))], "season string, team string, points bigint")
+    return literal_rows(spark, [(season, champion[0], int(champion[1]))], CHAMPIONS)
 
 
 def check_champion(tables: Tables, season: str, champion: tuple[str, int] | None = None) -> DataFrame:
@@ -222,9 +238,10 @@ def audit(
 
     'overall' fails when any check of the season fails; WARN never fails it.
     """
+    cov = coverage(tables, seasons)
     checks = (
-        volume_checks(volume(tables, seasons), expected)
-        .unionByName(consistency_checks(consistency(tables, seasons)))
+        volume_checks(cov, expected)
+        .unionByName(consistency_checks(cov.withColumnRenamed("total_matches", "matches")))
         .unionByName(champion_checks(tables.matches, seasons, champions))
     )
     overall = checks.groupBy("season").agg(F.count_if(F.col("status") == "FAIL").alias("fails"))
@@ -284,7 +301,7 @@ def ids_per_source(tables: Tables, season: str) -> DataFrame:
     counts = tagged_match_ids(tables, season).groupBy("source").agg(
         F.count_distinct("match_id").cast("bigint").alias("distinct_ids")
     )
-    names = spark.createDataFrame([(s,) for s in SOURCES], "source string")
+    names = literal_rows(spark, [(s,) for s in SOURCES], StructType([StructField("source", StringType())]))
     return names.join(counts, "source", "left").fillna(0, subset=["distinct_ids"])
 
 

@@ -14,10 +14,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
+from matchlake.functions.frames import literal, literal_rows
 from matchlake.functions.joins import bounded_broadcast
 from matchlake.functions.metrics import SeasonCounter
 from matchlake.operators.clean import canonical_lookup, collapse_games
@@ -98,6 +100,18 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/matchlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, computes the frame exactly once, survives
+    lost executors, and later reads prune columns and push filters.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, f"stage-{name}")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ingest_seasons(
     spark: SparkSession,
     feeds: Feeds,
@@ -123,8 +137,10 @@ def ingest_seasons(
     feeds = restrict(feeds, season_list)
     aliases = bounded_broadcast(canonical_lookup(feeds.aliases))
     overrides = bounded_broadcast(feeds.overrides)
-    # Collapsed games feed three later jobs; a reliable checkpoint cuts their lineage.
-    collapsed = collapse_games(feeds.match).checkpoint()
+    # Collapsed games feed four later jobs; they are small (one row per game), so
+    # they are kept in memory and spill to disk, and a lost block is recomputed.
+    collapsed = collapse_games(feeds.match).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [collapsed]
 
     rejects = quarantine_rows(feeds.match, feeds.player, collapsed)
     counts = {s: dict.fromkeys(schemas.INGEST_SUMMARY.fieldNames()[1:], 0) for s in season_list}
@@ -139,7 +155,8 @@ def ingest_seasons(
     stored = wh.tables(season_list)
 
     # 1. matches: only natural keys not stored yet, ids checked for collisions first.
-    added = new_matches(collapsed, stored.matches).checkpoint()
+    added = new_matches(collapsed, stored.matches).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.append(added)
     assert_unique_ids(added, wh.read("matches"))
     counter = SeasonCounter("matches", season_list)
     wh.append(counter.attach(added), "matches")
@@ -169,13 +186,15 @@ def ingest_seasons(
         for s, n in unlinked.counts().items():
             counts[s]["unlinked_lineup_rows"] = n
 
+    for df in kept:
+        df.unpersist()
     return summary_frame(spark, counts)
 
 
 def summary_frame(spark: SparkSession, counts: dict[str, dict[str, int]]) -> DataFrame:
     names = schemas.INGEST_SUMMARY.fieldNames()
     rows = [(s, *(int(c[n]) for n in names[1:])) for s, c in sorted(counts.items())]
-    return spark.createDataFrame(rows, schemas.INGEST_SUMMARY)
+    return literal_rows(spark, rows, schemas.INGEST_SUMMARY)
 
 
 def reset_and_ingest(
@@ -203,8 +222,8 @@ def incremental_ingest(
     for cutoff in sorted(cutoffs):
         if done is not None and cutoff <= done:
             continue
-        ingest_seasons(spark, feeds.where(F.col(column) <= F.lit(cutoff)), root)
-        spark.createDataFrame([(cutoff,)], "cutoff timestamp_ntz").write.mode("append").parquet(
+        ingest_seasons(spark, feeds.where(F.col(column) <= literal(cutoff)), root)
+        literal_rows(spark, [(cutoff,)], schemas.INGEST_RUN_LOG).write.mode("append").parquet(
             wh.path(RUN_LOG_TABLE)
         )
         done = cutoff
@@ -227,20 +246,21 @@ def delete_matches(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame
     checkpoint_root(spark)
     wh = Warehouse(spark, root)
     matches = wh.read("matches")
-    doomed = (
+    doomed = stage(
         matches.join(keys.select(*NATURAL_KEY).distinct(), list(NATURAL_KEY), "left_semi")
-        .select("season", F.col("id").alias("match_id"))
-        .checkpoint()
+        .select("season", F.col("id").alias("match_id")),
+        "deleted-ids",
     )
     seasons = sorted(r["season"] for r in doomed.select("season").distinct().collect())
     if seasons:
         for name in CHILD_TABLES:
             table = for_seasons(wh.read(name), seasons)
-            kept = table.join(doomed, ["season", "match_id"], "left_anti").checkpoint()
+            kept = stage(table.join(doomed, ["season", "match_id"], "left_anti"), f"kept-{name}")
             wh.replace_seasons(kept, name, seasons)
         table = for_seasons(matches, seasons)
-        kept = table.join(
-            doomed.withColumnRenamed("match_id", "id"), ["season", "id"], "left_anti"
-        ).checkpoint()
+        kept = stage(
+            table.join(doomed.withColumnRenamed("match_id", "id"), ["season", "id"], "left_anti"),
+            "kept-matches",
+        )
         wh.replace_seasons(kept, "matches", seasons)
     return wh.row_counts()

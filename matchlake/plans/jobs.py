@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.frames import literal
+
 from matchlake import schemas
 from matchlake.operators import analytics, diagnostics, load, quality
 from matchlake.operators.clean import canonical_lookup
@@ -337,7 +339,7 @@ def reload_season(spark: SparkSession, root: str, seasons: Sequence[str] = (), c
     f = _feeds(spark, root)
     cutoff = cutoff if cutoff is not None else fetch_cutoffs(f, [0.8])[0]
     first = ingest.first_seasons(f, seasons)
-    ingest.ingest_seasons(spark, f.where(F.col("fetched_at") <= F.lit(cutoff)), wh, first)
+    ingest.ingest_seasons(spark, f.where(F.col("fetched_at") <= literal(cutoff)), wh, first)
     return ingest.ingest_seasons(spark, f, wh, first)
 
 

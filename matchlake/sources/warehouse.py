@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,6 +58,13 @@ class Tables:
         )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame with no rows that the optimizer sees as empty.
 
@@ -84,13 +90,11 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table read with its schema; a table never written reads as empty."""
         schema = schema or schemas.WAREHOUSE_TABLES[name]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return empty_frame(self.spark, schema)
-            raise
+        if not path_exists(self.spark, self.path(name)):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def tables(self, seasons: Sequence[str] = ()) -> Tables:
         """Stored tables, pruned to ``seasons`` when given."""

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlake import schemas
 from matchlake.operators.documents import FIXTURE_VALUES, fixture_rejects, fixture_snapshots
+from matchlake.plans.ingest import stage
 from matchlake.sources.warehouse import Warehouse
 
 STORE = "fixtures"
@@ -39,7 +40,7 @@ def merge_fixtures(spark: SparkSession, batch: DataFrame, root: str, batch_id: i
     snaps = fixture_snapshots(batch)
     valid = snaps.where(F.col("valid")).select(*schemas.FIXTURE_STORE.fieldNames())
     stored = wh.read(STORE, schema=schemas.FIXTURE_STORE)
-    merged = _latest(stored.unionByName(valid)).checkpoint()
+    merged = stage(_latest(stored.unionByName(valid)), "fixtures")
     merged.write.mode("overwrite").option("compression", "zstd").parquet(wh.path(STORE))
     rejects = fixture_rejects(batch)
     if batch_id is None:
