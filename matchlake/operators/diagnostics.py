@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.columns import starter_flag
 from matchlake.functions.frames import literal
-
-from matchlake.operators.clean import GAME_VALUES, _game_value, collapse_games, with_canonical, canonical_lookup
+from matchlake.operators.clean import (
+    GAME_VALUES,
+    _game_value,
+    canonical_lookup,
+    collapse_games,
+    with_canonical,
+)
 from matchlake.operators.load import NATURAL_KEY, match_candidates
 from matchlake.rules import STARTERS, SUBSTITUTE
-from matchlake.functions.columns import starter_flag
 
 
 def conflicting_game_rows(match_feed: DataFrame) -> DataFrame:
