@@ -205,14 +205,17 @@ def report(tables) -> DataFrame:
     ).select(F.lit("table_counts").alias("section"), F.lit(None).cast("string").alias("player_name"),
              "team", "value", F.lit(None).cast("string").alias("detail"))
 
-    def ranked(df: DataFrame, section: str, value: str, detail: Column, order: list[Column]) -> DataFrame:
+    def ranked(df: DataFrame, section: str, value: str, detail: Column, order: list[Column] | None) -> DataFrame:
+        # Only the top-10 sections are ranked; their window holds ten rows.  The
+        # fouls section covers every team, so it carries no rank and stays sorted.
+        rank = F.row_number().over(Window.orderBy(*order)) if order else F.lit(None).cast("int")
         return df.select(
             F.lit(section).alias("section"),
             "player_name" if "player_name" in df.columns else F.lit(None).cast("string").alias("player_name"),
             "team",
             F.col(value).cast("decimal(38,2)").alias("value"),
             detail.alias("detail"),
-            F.row_number().over(Window.orderBy(*order)).alias("rank"),
+            rank.alias("rank"),
         )
 
     under = xg_underperformers(tables.player_stats)
@@ -226,8 +229,7 @@ def report(tables) -> DataFrame:
                F.format_string("%d minutes", "minutes_played"),
                [F.col("total_buildup").desc_nulls_first(), "player_name", "team"]),
         ranked(fouls, "fouls_per_game", "avg_fouls_per_game",
-               F.format_string("%d fouls in %d games", "total_fouls", "games_played"),
-               [F.col("avg_fouls_per_game").desc_nulls_first(), "team"]),
+               F.format_string("%d fouls in %d games", "total_fouls", "games_played"), None),
     ]
     out = counts.withColumn("rank", F.lit(None).cast("int"))
     for p in parts:
