@@ -14,7 +14,7 @@ from matchlake.schemas import METRIC
 # A count text is a finite decimal number with optional sign, fraction and
 # exponent, optionally surrounded by white space.  Anything else (blank, 'n/a',
 # 'nan', 'inf', '1d', '1_000') is not a number.
-_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+_NUMBER = r"^\s*([+-]?\d+\.?\d*(?:[eE][+-]?\d+)?)\s*$"
 
 
 

@@ -15,7 +15,7 @@ import re
 from importlib import resources
 
 _LENIENT = re.compile(r"LENIENT\(([^()]*)\)")
-_NUMBER = r"'^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$'"
+_NUMBER = r"'^\s*([+-]?\d+\.?\d*(?:[eE][+-]?\d+)?)\s*$'"
 
 
 def _lenient(match: re.Match) -> str:

@@ -19,10 +19,10 @@ from . import golden
 
 def test_count_rule(spark):
     texts = ["-3.9", "1e2", "inf", "nan", "1d", "1_000", "89.9", " 4 ", "", None, "n/a", "-", "007",
-             "2.0", "9999999999", "2147483647", "-2147483648", "+5", "abc"]
+             "2.0", "9999999999", "2147483647", "-2147483648", "+5", "abc", ".5e2", "3.", "\t6\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(lenient_int("t")).collect()]
-    assert got == [-3, 100, 0, 0, 0, 0, 89, 4, 0, 0, 0, 0, 7, 2, 0, 2147483647, -2147483648, 5, 0]
+    assert got == [-3, 100, 0, 0, 0, 0, 89, 4, 0, 0, 0, 0, 7, 2, 0, 2147483647, -2147483648, 5, 0, 0, 3, 6]
 
 
 def test_exact_decimal_uses_shortest_digits(spark):
