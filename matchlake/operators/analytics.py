@@ -120,11 +120,27 @@ def champions_by_season(matches: DataFrame) -> DataFrame:
     )
 
 
+def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order``; planned as a distributed take-ordered."""
+    return df.orderBy(*order).limit(k)
+
+
+def ordered(df: DataFrame, keys: list[str], descending: tuple[str, ...] = ()) -> DataFrame:
+    """A full sort with explicit null placement: nulls first when descending, last when ascending."""
+    cols = [F.col(k).desc_nulls_first() if k in descending else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*cols)
+
+
+def sample_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows by ``order``, e.g. a few offenders of a check for display."""
+    return df.orderBy(*order).limit(n)
+
+
 def _top(df: DataFrame, order: list[Column], k: int, by_season: bool) -> DataFrame:
     if by_season:
         w = Window.partitionBy("season").orderBy(*order)
         return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
-    return df.orderBy(*order).limit(k)
+    return top_k(df, order, k)
 
 
 def xg_underperformers(

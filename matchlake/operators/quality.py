@@ -284,13 +284,21 @@ def audit_all_seasons(
     return audit(tables, seasons, expected, champions)
 
 
+def season_children(child: DataFrame, matches: DataFrame, season: str) -> DataFrame:
+    """Rows of a child table whose match is a stored match of ``season``.
+
+    A semi-join, equal to the inner join because match ids are unique; both
+    sides are pruned to the season's partitions first.
+    """
+    ids = for_seasons(matches, [season]).select("season", F.col("id").alias("match_id"))
+    return for_seasons(child, [season]).join(ids, ["season", "match_id"], "left_semi")
+
+
 def tagged_match_ids(tables: Tables, season: str) -> DataFrame:
     """(source, match_id) of a season's matches and of every child row pointing at one."""
-    t = tables.for_seasons([season])
-    ids = t.matches.select("season", F.col("id").alias("match_id"))
-    out = ids.select(F.lit("matches").alias("source"), "match_id")
+    out = for_seasons(tables.matches, [season]).select(F.lit("matches").alias("source"), F.col("id").alias("match_id"))
     for name in ("player_stats", "lineups"):
-        rows = t.get(name).select("season", "match_id").join(ids, ["season", "match_id"], "left_semi")
+        rows = season_children(tables.get(name).select("season", "match_id"), tables.matches, season)
         out = out.unionByName(rows.select(F.lit(name).alias("source"), "match_id"))
     return out
 

@@ -25,12 +25,12 @@ from matchlake.operators.clean import canonicalize_teams as _canonicalize
 from matchlake.operators.clean import clean_lineup_feed as _clean_lineups
 from matchlake.operators.clean import clean_player_feed as _clean_players
 from matchlake.operators.clean import collapse_games as _collapse
-from matchlake.operators.documents import assert_unique_article_ids, new_articles
 from matchlake.plans import ingest
+from matchlake.plans.side_feeds import store_articles, store_fixtures
 from matchlake.sources import feeds as src
 from matchlake.sources.warehouse import Tables, Warehouse
 from matchlake.streaming.feeds import start_feed_stream
-from matchlake.streaming.fixtures import merge_fixtures, read_fixtures, start_fixture_stream
+from matchlake.streaming.fixtures import read_fixtures, start_fixture_stream
 
 DEFAULT_SEASON = "2023"
 WAIT_SECONDS = 1800
@@ -370,10 +370,9 @@ def stream_ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
 # --- side feeds ------------------------------------------------------------
 
 def load_fixtures(spark: SparkSession, root: str) -> DataFrame:
-    store = _scratch(spark, "fixtures")
     ingest.checkpoint_root(spark)
-    merge_fixtures(spark, src.read_fixture_feed(spark, _path(root, "fixtures")), store)
-    return read_fixtures(spark, store)
+    snapshots = src.read_fixture_feed(spark, _path(root, "fixtures"))
+    return store_fixtures(spark, snapshots, _scratch(spark, "fixtures"))
 
 
 def stream_fixture_status(spark: SparkSession, root: str) -> DataFrame:
@@ -388,10 +387,5 @@ def stream_fixture_status(spark: SparkSession, root: str) -> DataFrame:
 
 def load_articles(spark: SparkSession, root: str, dim: int = 1536) -> DataFrame:
     """Store the news feed as articles unique by url and read the table back."""
-    store = Warehouse(spark, _scratch(spark, "articles"))
     feed = src.read_news_feed(spark, _path(root, "news"))
-    stored = store.read("news_articles", schema=schemas.NEWS_ARTICLES)
-    added = new_articles(feed, stored, F.localtimestamp(), dim)
-    assert_unique_article_ids(added, stored)
-    added.write.mode("append").parquet(store.path("news_articles"))
-    return store.read("news_articles", schema=schemas.NEWS_ARTICLES)
+    return store_articles(spark, feed, _scratch(spark, "articles"), dim)
