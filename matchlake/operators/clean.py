@@ -48,12 +48,25 @@ def collapse_games(match_feed: DataFrame) -> DataFrame:
     )
 
 
-def canonical_lookup(aliases: DataFrame) -> DataFrame:
+class Lookup:
+    """An alias table already reduced to one canonical name per spelling.
+
+    A job that joins many times against the aliases reduces them once, keeps the
+    small result, and passes this wrapper wherever an alias table is expected.
+    """
+
+    def __init__(self, frame: DataFrame):
+        self.frame = frame
+
+
+def canonical_lookup(aliases: DataFrame | Lookup) -> DataFrame:
     """Alias table reduced to one canonical name per exact spelling.
 
     The feed promises unique spellings; reducing anyway keeps a repeated spelling
     from multiplying the rows of every join that uses it.
     """
+    if isinstance(aliases, Lookup):
+        return aliases.frame
     return aliases.where(F.col("spelling").isNotNull()).groupBy("spelling").agg(
         F.min("canonical").alias("canonical")
     )

@@ -22,7 +22,7 @@ from matchlake import schemas
 from matchlake.functions.frames import literal, literal_rows
 from matchlake.functions.joins import bounded_broadcast
 from matchlake.functions.metrics import SeasonCounter
-from matchlake.operators.clean import canonical_lookup, collapse_games
+from matchlake.operators.clean import Lookup, canonical_lookup, collapse_games
 from matchlake.operators.load import (
     NATURAL_KEY,
     assert_unique_ids,
@@ -135,12 +135,15 @@ def ingest_seasons(
     checkpoint_root(spark)
     season_list = sorted({str(s) for s in seasons}) or feed_seasons(feeds)
     feeds = restrict(feeds, season_list)
-    aliases = bounded_broadcast(canonical_lookup(feeds.aliases))
-    overrides = bounded_broadcast(feeds.overrides)
+    # Rule tables are reduced once, kept, and broadcast to every join after a size check.
+    lookup = canonical_lookup(feeds.aliases).persist(StorageLevel.MEMORY_AND_DISK)
+    overrides = feeds.overrides.persist(StorageLevel.MEMORY_AND_DISK)
+    aliases = Lookup(bounded_broadcast(lookup))
+    overrides_hinted = bounded_broadcast(overrides)
     # Collapsed games feed four later jobs; they are small (one row per game), so
     # they are kept in memory and spill to disk, and a lost block is recomputed.
     collapsed = collapse_games(feeds.match).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = [collapsed]
+    kept = [collapsed, lookup, overrides]
 
     rejects = quarantine_rows(feeds.match, feeds.player, collapsed)
     counts = {s: dict.fromkeys(schemas.INGEST_SUMMARY.fieldNames()[1:], 0) for s in season_list}
@@ -175,7 +178,7 @@ def ingest_seasons(
     # 3. lineups; unlinked rows are counted during the same pass.
     if stop_after not in ("matches", "player_stats"):
         links = lineup_links(
-            feeds.lineup, matches_now, aliases, overrides, stored.lineups, keep_unlinked=True
+            feeds.lineup, matches_now, aliases, overrides_hinted, stored.lineups, keep_unlinked=True
         )
         unlinked = SeasonCounter("unlinked", season_list, F.col("match_id").isNull())
         links = unlinked.attach(links).where(F.col("match_id").isNotNull())
