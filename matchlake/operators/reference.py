@@ -39,3 +39,9 @@ def reference_sql() -> dict[str, str]:
         for name, path in sorted(files.items())
         if not name.startswith("_")
     }
+
+
+def warehouse_sql(select: str) -> str:
+    """A DuckDB statement running ``select`` over the first-load warehouse expressions."""
+    files = {p.name: p for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")}
+    return expand("WITH {warehouse}\n" + select, _LENIENT.sub(_lenient, files["_warehouse.sql"].read_text()))
