@@ -189,10 +189,9 @@ def match_sheet(spark: SparkSession, root: str, season: str = DEFAULT_SEASON, ga
     resolved = load.resolve_games(collapsed, matches, f.aliases).where(F.col("season") == season)
     pick = resolved if game_id is None else resolved.where(F.col("game_id") == game_id)
     row = pick.orderBy("game_id").select("game_id", "match_id").first()
-    if row is None:
-        return diagnostics.match_sheet(f.match, f.player, load.lineup_links(f.lineup, matches, f.aliases, f.overrides), season, game_id or -1, None)
+    chosen, match = (row["game_id"], row["match_id"]) if row else (game_id if game_id is not None else -1, None)
     links = load.lineup_links(f.lineup, matches, f.aliases, f.overrides)
-    return diagnostics.match_sheet(f.match, f.player, links, season, row["game_id"], row["match_id"])
+    return diagnostics.match_sheet(f.match, f.player, links, season, chosen, match)
 
 
 # --- audits ----------------------------------------------------------------
