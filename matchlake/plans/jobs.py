@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake import schemas
 from matchlake.functions.frames import literal
 from matchlake.operators import analytics, diagnostics, load, quality
 from matchlake.operators.clean import canonical_lookup

@@ -15,7 +15,6 @@ from matchlake.operators.diagnostics import ignored_corrections
 from matchlake.operators.reference import warehouse_sql
 from matchlake.plans import jobs
 
-from . import golden
 from .conftest import rows_of_duck, rows_of_spark
 
 KEY = ["season", "date", "home_team", "away_team"]

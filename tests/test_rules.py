@@ -5,9 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
-from matchlake import schemas
 from matchlake.functions.columns import date_token, exact_decimal, lenient_int, starter_flag
 from matchlake.operators import analytics, load
 from matchlake.operators.clean import canonicalize_teams, collapse_games
