@@ -104,20 +104,20 @@ def standings_all_seasons(matches: DataFrame) -> DataFrame:
     w = Window.partitionBy("season").orderBy(*standings_order())
     return league_table(matches).select(
         "season", F.row_number().over(w).alias("rank"), "team", "points", "gf", "ga", "gd"
-    )
+    ).orderBy("season", "rank")
 
 
 def standings(matches: DataFrame, season: str, k: int = TOP_TEAMS) -> DataFrame:
     """Top ``k`` teams of one season by points, then goal difference (nulls first), then name."""
     table = standings_all_seasons(for_seasons(matches, [season]))
-    return table.where(F.col("rank") <= k).select("rank", "team", "points", "gf", "ga", "gd")
+    return table.where(F.col("rank") <= k).select("rank", "team", "points", "gf", "ga", "gd").orderBy("rank")
 
 
 def champions_by_season(matches: DataFrame) -> DataFrame:
     """The rank-1 team of every season with its points and goal difference."""
     return standings_all_seasons(matches).where(F.col("rank") == 1).select(
         "season", "team", "points", "gd"
-    )
+    ).orderBy("season")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -139,7 +139,8 @@ def sample_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
 def _top(df: DataFrame, order: list[Column], k: int, by_season: bool) -> DataFrame:
     if by_season:
         w = Window.partitionBy("season").orderBy(*order)
-        return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+        ranked = df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+        return ranked.orderBy("season", "_r").drop("_r")
     return top_k(df, order, k)
 
 

@@ -23,3 +23,4 @@ ranked AS (
     FROM league
 )
 SELECT season, team, points, gd FROM ranked WHERE rank = 1
+ORDER BY season

@@ -12,3 +12,4 @@ scored AS (
 SELECT season, player_name, team, goals, total_xg, performance_vs_xg FROM (
     SELECT *, row_number() OVER (PARTITION BY season ORDER BY performance_vs_xg, player_name, team) AS r FROM scored
 ) WHERE r <= 10
+ORDER BY season, r
