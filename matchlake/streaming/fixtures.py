@@ -6,13 +6,19 @@ rule as the batch load: per fixture, the valid snapshot with the greatest
 idempotent: a replayed micro-batch after a restart, a redelivered message or a
 late older poll leaves the table unchanged.  The stored table keeps the
 ordering columns next to the public ones so later merges can compare.
+
+The store is partitioned into hash buckets of ``fixture_id``; a micro-batch
+rewrites only the buckets its fixtures fall in, so a small batch costs a small
+rewrite however large the table grows.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from matchlake import schemas
 from matchlake.operators.documents import FIXTURE_VALUES, fixture_rejects, fixture_snapshots
@@ -21,6 +27,8 @@ from matchlake.sources.warehouse import Warehouse
 
 STORE = "fixtures"
 REJECTS = "fixture_rejects"
+BUCKETS = 64
+STORE_SCHEMA = StructType([*schemas.FIXTURE_STORE.fields, StructField("bucket", IntegerType())])
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -30,18 +38,41 @@ def _latest(rows: DataFrame) -> DataFrame:
     return best.select("fixture_id", "s.*")
 
 
-def merge_fixtures(spark: SparkSession, batch: DataFrame, root: str, batch_id: int | None = None) -> None:
+def fixture_bucket(n: int = BUCKETS):
+    """The storage bucket of a fixture: a hash of its id modulo ``n``."""
+    return F.pmod(F.xxhash64("fixture_id"), F.lit(n)).cast("int")
+
+
+def merge_fixtures(
+    spark: SparkSession, batch: DataFrame, root: str, batch_id: int | None = None, buckets: int = BUCKETS
+) -> None:
     """Merge a batch of raw snapshots into the fixtures store under ``root``.
 
-    The merged table is staged with a reliable checkpoint before it replaces the
-    stored one, so the write never reads the files it overwrites.
+    Only the buckets the batch touches are read, merged and replaced (dynamic
+    partition overwrite); the merged rows are staged in the shared checkpoint
+    folder first, so the write never reads the files it overwrites.
     """
     wh = Warehouse(spark, root)
-    snaps = fixture_snapshots(batch)
-    valid = snaps.where(F.col("valid")).select(*schemas.FIXTURE_STORE.fieldNames())
-    stored = wh.read(STORE, schema=schemas.FIXTURE_STORE)
-    merged = stage(_latest(stored.unionByName(valid)), "fixtures")
-    merged.write.mode("overwrite").option("compression", "zstd").parquet(wh.path(STORE))
+    valid = (
+        fixture_snapshots(batch).where(F.col("valid"))
+        .select(*schemas.FIXTURE_STORE.fieldNames())
+        .withColumn("bucket", fixture_bucket(buckets))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        touched = sorted(r["bucket"] for r in valid.select("bucket").distinct().collect())
+        if touched:
+            stored = wh.read(STORE, schema=STORE_SCHEMA).where(F.col("bucket").isin(touched))
+            merged = stage(_latest(stored.unionByName(valid)).withColumn("bucket", fixture_bucket(buckets)), "fixtures")
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .option("compression", "zstd")
+                .partitionBy("bucket")
+                .parquet(wh.path(STORE))
+            )
+    finally:
+        valid.unpersist()
     rejects = fixture_rejects(batch)
     if batch_id is None:
         rejects.write.mode("append").parquet(wh.path(REJECTS))
@@ -52,7 +83,7 @@ def merge_fixtures(spark: SparkSession, batch: DataFrame, root: str, batch_id: i
 
 def read_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """The fixtures table: one row per fixture with its parsed JSON payload."""
-    stored = Warehouse(spark, root).read(STORE, schema=schemas.FIXTURE_STORE)
+    stored = Warehouse(spark, root).read(STORE, schema=STORE_SCHEMA)
     return stored.select(
         F.col("fixture_id").alias("id"),
         "fixture_id",
