@@ -27,7 +27,7 @@ from matchlake.sources.warehouse import Warehouse
 
 STORE = "fixtures"
 REJECTS = "fixture_rejects"
-BUCKETS = 64
+BUCKETS = 16
 STORE_SCHEMA = StructType([*schemas.FIXTURE_STORE.fields, StructField("bucket", IntegerType())])
 
 
@@ -50,7 +50,9 @@ def merge_fixtures(
 
     Only the buckets the batch touches are read, merged and replaced (dynamic
     partition overwrite); the merged rows are staged in the shared checkpoint
-    folder first, so the write never reads the files it overwrites.
+    folder first, so the write never reads the files it overwrites.  The bucket
+    count is fixed for the life of a store; size it so one bucket holds about a
+    gigabyte.
     """
     wh = Warehouse(spark, root)
     valid = (
@@ -65,7 +67,8 @@ def merge_fixtures(
             stored = wh.read(STORE, schema=STORE_SCHEMA).where(F.col("bucket").isin(touched))
             merged = stage(_latest(stored.unionByName(valid)).withColumn("bucket", fixture_bucket(buckets)), "fixtures")
             (
-                merged.write.mode("overwrite")
+                merged.repartition("bucket")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .option("compression", "zstd")
                 .partitionBy("bucket")
@@ -101,6 +104,7 @@ def start_fixture_stream(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Stream snapshot files landing in folder ``source`` into the fixtures store at ``root``.
 
@@ -117,7 +121,7 @@ def start_fixture_stream(
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(lambda df, i: merge_fixtures(spark, df, root, i)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, i: merge_fixtures(spark, df, root, i, buckets)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
