@@ -192,6 +192,23 @@ def fouls_per_game(lineups: DataFrame, by_season: bool = False) -> DataFrame:
     return out.orderBy(F.col("avg_fouls_per_game").desc_nulls_first(), *[F.col(c).asc() for c in keys])
 
 
+def player_season_totals(stats: DataFrame) -> DataFrame:
+    """Per (season, team, player): games, minutes, goals, assists and exact xG, xA and build-up sums.
+
+    Players are grouped by stored name and team, so a transferred player has one
+    row per club.  Games count distinct linked matches.
+    """
+    return stats.groupBy("season", "team", "player_name").agg(
+        F.count_distinct("match_id").alias("games"),
+        F.sum("minutes").cast("bigint").alias("minutes"),
+        F.sum("goals").cast("bigint").alias("goals"),
+        F.sum("assists").cast("bigint").alias("assists"),
+        F.sum("xg").alias("xg"),
+        F.sum("xa").alias("xa"),
+        F.sum("xg_buildup").alias("xg_buildup"),
+    )
+
+
 def table_counts(matches: DataFrame, stats: DataFrame, lineups: DataFrame) -> DataFrame:
     """One row with the row counts of the three tables (one scan each, no join)."""
     tagged = (

@@ -389,3 +389,8 @@ def check_constraints(tables: Tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quarantine_summary(rejects: DataFrame) -> DataFrame:
+    """Rejected feed rows per season, feed and reason: the loader's data-quality trend."""
+    return rejects.groupBy("season", "feed", "reason").agg(F.count(F.lit(1)).alias("rows"))

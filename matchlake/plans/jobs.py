@@ -100,6 +100,10 @@ def quarantine_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     return load.quarantine_rows(f.match, f.player, _collapse(f.match))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quarantine_summary(quarantine_feed_rows(spark, root))
+
+
 # --- matches and linking ---------------------------------------------------
 
 def insert_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -253,6 +257,10 @@ def approx_season_volume(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reports ---------------------------------------------------------------
 
+def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_season_totals(_tables(spark, root).player_stats)
+
+
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return analytics.table_counts(t.matches, t.player_stats, t.lineups)
