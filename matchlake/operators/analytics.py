@@ -79,7 +79,14 @@ def league_table(matches: DataFrame, include_one_sided: bool = False) -> DataFra
         F.sum(F.when(away, F.col("ga"))).alias("away_ga"),
     )
     if include_one_sided:
-        agg = agg.fillna(0, subset=["home_pts", "away_pts"])
+        # A side without matches adds nothing; a side whose scores are all null stays null.
+        for side in ("home", "away"):
+            played = F.col(f"{side}_n") > 0
+            agg = agg.select(
+                *[c for c in agg.columns if not c.startswith(f"{side}_") or c == f"{side}_n"],
+                *[F.when(played, F.col(f"{side}_{m}")).otherwise(F.lit(0)).alias(f"{side}_{m}")
+                  for m in ("pts", "gf", "ga")],
+            )
     else:
         agg = agg.where((F.col("home_n") > 0) & (F.col("away_n") > 0))
     gf = F.col("home_gf") + F.col("away_gf")

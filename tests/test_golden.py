@@ -119,3 +119,9 @@ def test_requested_season_without_matches_fails(spark, tables):
     assert rows[("2030", "empty_season")] == "FAIL"
     assert rows[("2030", "overall")] == "FAIL"
     assert rows[("2023", "overall")] == "FAIL"
+
+
+def test_one_sided_teams_kept_on_request(tables):
+    rows = {r["team"]: tuple(r)[2:] for r in analytics.league_table(tables.matches, include_one_sided=True).collect()}
+    assert rows["Girona"] == (1, 1, 1, 0)
+    assert rows["Real Madrid"] == (7, 6, 1, 5)
