@@ -11,7 +11,6 @@ tables.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -22,6 +21,7 @@ from matchlake import schemas
 from matchlake.functions.frames import literal, literal_rows
 from matchlake.functions.joins import bounded_broadcast
 from matchlake.functions.metrics import SeasonCounter
+from matchlake.functions.staging import checkpoint_root, scratch_folder, stage
 from matchlake.operators.clean import Lookup, canonical_lookup, collapse_games
 from matchlake.operators.load import (
     NATURAL_KEY,
@@ -85,33 +85,6 @@ def first_seasons(feeds: Feeds, seasons: Sequence[str]) -> list[str]:
     return sorted({str(s) for s in seasons}) or feed_seasons(feeds)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the loader needs a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/matchlake/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
-
-    Cuts the lineage like a checkpoint, computes the frame exactly once, survives
-    lost executors, and later reads prune columns and push filters.
-    """
-    spark = df.sparkSession
-    path = scratch_folder(spark, f"stage-{name}")
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def ingest_seasons(
     spark: SparkSession,
     feeds: Feeds,
