@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.staging import stage
@@ -163,7 +163,11 @@ def _by_text(docs: DataFrame, row, schema: str, columns: list[str]) -> DataFrame
                 yield pa.RecordBatch.from_arrays([_column(values) for values in zip(*rows)], columns)
                 start = end
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null").mapInArrow(run, schema)
+    return _texts(docs).mapInArrow(run, schema)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
 
 
 def _column(values: tuple) -> pa.Array:
@@ -186,14 +190,20 @@ def _apart(a: str, b: str) -> Column:
 def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough, compared in full."""
     pairs = stage(pairs.distinct(), "candidates")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stage(_by_text(texts, lambda i, s: (i, s), "doc_id long, shingles array<long>", ["doc_id", "shingles"]), "shingles")
-    shared = F.size(F.array_intersect("x", "y"))
-    return (
-        pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        .where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
-    )
+    # Staged ids have a known size, so the planner moves them to the texts if they are few.
+    needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    texts = stage(_texts(docs).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+
+    @F.arrow_udf("boolean")
+    def similar(x: pa.Array, y: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(x, y):
+            first, second = shingle_sets([(a.as_py() or "").encode("utf-8", "replace"), (b.as_py() or "").encode("utf-8", "replace")])
+            shared = len(np.intersect1d(first, second, assume_unique=True))
+            out.append(100 * shared >= PERCENT * (len(first) + len(second) - shared))
+        return pa.array(out, pa.bool_())
+
+    return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").where(similar("x", "y")).select("a", "b")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -212,8 +222,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     sets = stage(_by_text(docs, first_look, "doc_id long, n long, known string, low array<long>", ["doc_id", "n", "known", "low"]), "sets")
     nodes = stage(sets.where("n > 0").groupBy("known").agg(F.min("doc_id").alias("node")), "nodes")
-    only = nodes.select(F.col("node").alias("doc_id"))
-    counts = sets.select("doc_id", "low").join(only, "doc_id", "left_semi").select(F.explode("low").alias("shingle"))
+    repeats = stage(sets.select("doc_id", "known").join(nodes, "known").where("doc_id != node").select("doc_id"), "repeats")
+    counts = sets.select("doc_id", "low").join(repeats, "doc_id", "left_anti").select(F.explode("low").alias("shingle"))
     total = sets.agg(F.coalesce(F.sum(F.size("low")), F.lit(0))).first()[0]
     often = counts.groupBy("shingle").count().where(F.col("count") > max(RARE_DOCUMENTS, total // MOST_FREQUENT))
     frequent = spark.sparkContext.broadcast(np.sort(np.array([r["shingle"] for r in often.select("shingle").collect()], np.int64).view(np.uint64)))
@@ -223,11 +233,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     columns = ["doc_id", "n", "sketch", "signatures"]
     indexed = stage(_by_text(docs, index, "doc_id long, n long, sketch array<long>, signatures array<long>", columns)
-                    .join(only, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "signatures")
-    rows = indexed.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = rows.groupBy("signature").agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("first")).where("holders > 1")
-    shared = stage(rows.join(shared, "signature").select("signature", "doc_id", "first"), "shared-signatures")
-    about = indexed.select("doc_id", F.struct("n", "sketch").alias("s"))
+                    .join(repeats, "doc_id", "left_anti"), "signatures")
+    holders = Window.partitionBy("signature")
+    shared = stage(
+        indexed.select("doc_id", F.explode("signatures").alias("signature"))
+        .withColumn("first", F.min("doc_id").over(holders)).withColumn("last", F.max("doc_id").over(holders))
+        .where("first != last").select("signature", "doc_id", "first"), "shared-signatures")
+    about = indexed.select("doc_id", F.struct("n", "sketch").alias("s")).dropDuplicates(["doc_id"])
 
     # First compare each document with the smallest holder of each of its signatures.
     near = shared.where("doc_id != first").select(F.col("doc_id").alias("b"), F.col("first").alias("a")).distinct()
