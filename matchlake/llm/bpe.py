@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 #: Marks the end of a word inside the automaton; no vocabulary entry holds it.
 END = "\n"
 #: A task forgets the encodings it keeps once it has more words than this.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 150_000
 #: Letters encoded at a time.
-GROUP_LETTERS = 4_000_000
+GROUP_LETTERS = 1_000_000
 
 
 def byte_letters() -> list[str]:

@@ -31,15 +31,16 @@ PERCENT = 85
 #: the list of frequent shingles, which every task gets, has at most MOST_FREQUENT entries.
 RARE_DOCUMENTS, MOST_FREQUENT = 8, 2**20
 #: Frequent shingles fall into this many classes; only shingles of a class are combined.
-CLASSES = 8
-#: Up to this many shingles a set is indexed by single shingles: it is too small for pairs.
-SMALL = 11
+CLASSES = 16
+#: Sets with fewer shingles are too small for pairs and are indexed by single shingles; so are
+#: sets similar to them.  From here on, all classes together hold enough pairs.
+SMALL = 20
 #: Prefix shingles counted beyond those that a set without frequent shingles needs.
 SPARE = 16
 #: 64-bit words of the parity sketch.
-SKETCH = 8
+SKETCH = 16
 #: Bytes of text hashed at a time.
-GROUP_BYTES = 2**23
+GROUP_BYTES = 2**20
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,6 +107,13 @@ def spare_shingles(n: int, percent: int = PERCENT) -> int:
     return n - -(-percent * n // 100)
 
 
+def _among(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which shingles are in the sorted list ``frequent``."""
+    if not len(frequent):
+        return np.zeros(len(shingles), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
+
+
 def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """The signatures of a set, at least one of which every similar set shares.
 
@@ -117,12 +125,11 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCEN
     need = spare_shingles(len(shingles), percent) + 1
     if not len(shingles):
         return shingles
-    at = np.searchsorted(frequent, shingles)
-    common = np.zeros(len(shingles), bool) if not len(frequent) else frequent[np.minimum(at, len(frequent) - 1)] == shingles
+    common = _among(shingles, frequent)
     rare, often = shingles[~common], shingles[common]
     out = [rare[:need]]
     if len(rare) < need:
-        if len(shingles) <= SMALL:
+        if percent * len(shingles) <= 100 * SMALL:
             out.append(often[: need - len(rare)])
         if len(shingles) >= SMALL:
             # Mixed again, so that classes and the order within them are independent.
@@ -206,6 +213,12 @@ def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").where(similar("x", "y")).select("a", "b")
 
 
+def _frequent(shingles: DataFrame, total: int) -> np.ndarray:
+    """The sorted shingles that more documents hold than a rare one may; a bounded number."""
+    often = shingles.groupBy("shingle").count().where(F.col("count") > max(RARE_DOCUMENTS, total // MOST_FREQUENT))
+    return np.sort(np.array([r["shingle"] for r in often.select("shingle").collect()], np.int64).view(np.uint64))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document in ``docs`` (doc_id, text).
 
@@ -223,10 +236,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = stage(_by_text(docs, first_look, "doc_id long, n long, known string, low array<long>", ["doc_id", "n", "known", "low"]), "sets")
     nodes = stage(sets.where("n > 0").groupBy("known").agg(F.min("doc_id").alias("node")), "nodes")
     repeats = stage(sets.select("doc_id", "known").join(nodes, "known").where("doc_id != node").select("doc_id"), "repeats")
-    counts = sets.select("doc_id", "low").join(repeats, "doc_id", "left_anti").select(F.explode("low").alias("shingle"))
     total = sets.agg(F.coalesce(F.sum(F.size("low")), F.lit(0))).first()[0]
-    often = counts.groupBy("shingle").count().where(F.col("count") > max(RARE_DOCUMENTS, total // MOST_FREQUENT))
-    frequent = spark.sparkContext.broadcast(np.sort(np.array([r["shingle"] for r in often.select("shingle").collect()], np.int64).view(np.uint64)))
+    often = _frequent(sets.select("doc_id", "low").join(repeats, "doc_id", "left_anti").select(F.explode("low").alias("shingle")), total)
+    counted = spark.sparkContext.broadcast(often)
+
+    def beyond(i: int, s: np.ndarray) -> tuple:
+        need = spare_shingles(len(s)) + 1
+        enough = (~_among(s[: need + SPARE], counted.value)).sum() >= need
+        return i, s[:0] if enough else s
+
+    # Sets that need shingles beyond those counted so far: count all of theirs.
+    more = _by_text(docs, beyond, "doc_id long, low array<long>", ["doc_id", "low"]).where(F.size("low") > 0)
+    more = _frequent(more.join(repeats, "doc_id", "left_anti").select(F.explode("low").alias("shingle")), total)
+    frequent = spark.sparkContext.broadcast(np.union1d(often, more))
 
     def index(i: int, s: np.ndarray) -> tuple:
         return i, len(s), sketch(s), signatures(s, frequent.value)
@@ -236,13 +258,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
                     .join(repeats, "doc_id", "left_anti"), "signatures")
     holders = Window.partitionBy("signature")
     shared = stage(
-        indexed.select("doc_id", F.explode("signatures").alias("signature"))
-        .withColumn("first", F.min("doc_id").over(holders)).withColumn("last", F.max("doc_id").over(holders))
-        .where("first != last").select("signature", "doc_id", "first"), "shared-signatures")
+        indexed.select("doc_id", F.size("signatures").alias("many"), F.explode("signatures").alias("signature"))
+        .withColumn("hub", F.max(F.struct("many", "doc_id")).over(holders)["doc_id"])
+        .withColumn("alone", F.count(F.lit(1)).over(holders) == 1)
+        .where(~F.col("alone")).select("signature", "doc_id", "hub"), "shared-signatures")
     about = indexed.select("doc_id", F.struct("n", "sketch").alias("s")).dropDuplicates(["doc_id"])
 
-    # First compare each document with the smallest holder of each of its signatures.
-    near = shared.where("doc_id != first").select(F.col("doc_id").alias("b"), F.col("first").alias("a")).distinct()
+    # First compare each document with one holder of each of its signatures.  The holder with
+    # the most signatures has the fewest shingles of its own, so it is close to most others.
+    near = shared.where("doc_id != hub").select(F.col("doc_id").alias("b"), F.col("hub").alias("a")).distinct()
     near = near.join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(~_apart("x", "y")).select("a", "b")
     links = stage(_verify(near, docs), "first-links")
     groups = connected_components(links)

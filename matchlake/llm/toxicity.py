@@ -25,7 +25,7 @@ FEATURES, LEAST_DOCUMENTS = 500, 6
 STEM = 4
 STEPS, RATE, DECAY = 200, 0.3, 3e-5
 #: Words whose weight a task keeps.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 BREAK = re.compile(r"[.!?\n]+")
 EDGE = re.compile(r"^\W+|\W+$")
