@@ -80,7 +80,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document and its offending sentences."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
-    scored = toxicity.score_toxicity(docs, toxicity.train(docs.join(labels, "doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
     )

@@ -119,21 +119,21 @@ def fit(texts: list[str], toxic: np.ndarray, prior: float) -> SentenceModel:
     return SentenceModel(float(bias), {f: float(w) for f, w in zip(names, weights) if abs(w) > 1e-3})
 
 
-def train(labelled: DataFrame, toxic_docs: int = SAMPLE_TOXIC, clean_docs: int = SAMPLE_CLEAN) -> SentenceModel:
-    """Fit a model on a bounded sample of ``labelled`` (doc_id, text, toxic 0 or 1).
+def train(docs: DataFrame, labels: DataFrame, toxic_docs: int = SAMPLE_TOXIC, clean_docs: int = SAMPLE_CLEAN) -> SentenceModel:
+    """Fit a model on a bounded sample of ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
     Rows without a label are skipped and a null text counts as empty.  A hash of doc_id
-    picks the sample, so every run picks the same documents.
+    picks the sample, so every run picks the same documents; only its ids go to the texts.
     """
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if not counts:
-        return fit([], np.array([], int), 0.0)
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     bound = {1: toxic_docs, 0: clean_docs}
     share = F.when(F.col("toxic") == 1, min(1.0, bound[1] / counts.get(1, 1))).otherwise(min(1.0, bound[0] / counts.get(0, 1)))
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share).collect()
-    sample.sort(key=lambda r: (r["doc_id"] or 0, r["text"]))
-    prior = counts.get(1, 0) / sum(counts.values())
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    text = F.coalesce("text", F.lit("")).alias("text")
+    sample = docs.select("doc_id", text).join(F.broadcast(picked), "doc_id").collect()
+    sample.sort(key=lambda r: (r["doc_id"], r["text"]))
+    prior = counts.get(1, 0) / max(1, sum(counts.values()))
     return fit([r["text"] for r in sample], np.array([r["toxic"] for r in sample], int), prior)
 
 

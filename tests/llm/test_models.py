@@ -67,7 +67,7 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
             sentences[rng.randrange(6)] += rng.choice([" grumblefoot", " snarkwit"])
         rows.append((i, ". ".join(sentences), toxic))
     docs = spark.createDataFrame([*rows, (900, None, 0), (901, "x", None)], "doc_id long, text string, toxic int")
-    model = toxicity.train(docs.where("doc_id % 5 != 0"))
+    model = toxicity.train(docs, docs.where("doc_id % 5 != 0"))
     found = toxicity.score_toxicity(docs.drop("toxic"), model).collect()
     right = [(r["score"] >= 0.5) == bool(toxic) for r, (i, _, toxic) in zip(found, rows) if i % 5 == 0]
     assert sum(right) >= 0.95 * len(right)
@@ -78,4 +78,4 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
 
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, toxic int")
-    assert toxicity.score_toxicity(docs, toxicity.train(docs)).first()["score"] < 0.5
+    assert toxicity.score_toxicity(docs, toxicity.train(docs, docs)).first()["score"] < 0.5
