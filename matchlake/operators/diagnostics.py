@@ -123,7 +123,7 @@ def match_sheet(
         .select(
             F.lit("player").alias("section"), "src_row", "team", F.col("player_name").alias("player"),
             F.concat(F.lit("minutes "), F.coalesce("minutes", F.lit("")), F.lit(" goals "),
-                     F.coalesce("goals", F.lit("")), F.lit(" xg "), F.col("xg").cast("string")).alias("detail"),
+                     F.coalesce("goals", F.lit("")), F.lit(" xg "), F.coalesce(F.col("xg").cast("string"), F.lit(""))).alias("detail"),
         )
     )
     lineups = (
@@ -133,7 +133,7 @@ def match_sheet(
         .select(
             F.lit("lineup").alias("section"), "src_row", F.col("canonical_team").alias("team"), "player_name",
             F.concat(F.lit("position "), F.coalesce("position", F.lit("")), F.lit(" fouls "),
-                     F.col("fouls_committed").cast("string")).alias("detail"),
+                     F.coalesce(F.col("fouls_committed").cast("string"), F.lit(""))).alias("detail"),
         )
         .withColumnRenamed("player_name", "player")
     )

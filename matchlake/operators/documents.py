@@ -56,8 +56,8 @@ def article_checks(feed: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     return feed.withColumn(
         "reason",
         F.when(F.try_parse_json("content_json").isNull(), "invalid_json")
-        .when(F.col("embedding").isNull(), "no_embedding")
-        .when(F.size("embedding") != dim, "wrong_dimension"),
+        .when(F.col("embedding").isNull(), "missing_embedding")
+        .when(F.size("embedding") != dim, "wrong_length"),
     )
 
 

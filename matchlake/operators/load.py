@@ -211,8 +211,8 @@ def candidate_dates(matches: DataFrame, aliases: DataFrame, overrides: DataFrame
     """For each stored match, the date texts on which the lineup provider may label it.
 
     A date_overrides row for the match's canonical home and away names and its
-    YYYY-MM month replaces the match date with its listed dates; otherwise the
-    only candidate is the match date.  Repeated dates count once.
+    YYYY-MM month replaces the match date with its listed dates, even if it lists
+    none; otherwise the only candidate is the match date.  Repeated dates count once.
     """
     lookup = canonical_lookup(aliases)
     m = canonical_sides(matches, lookup).withColumn("day", day_text("date")).withColumn(
@@ -223,10 +223,10 @@ def candidate_dates(matches: DataFrame, aliases: DataFrame, overrides: DataFrame
             F.col("home_team").alias("ov_home"),
             F.col("away_team").alias("ov_away"),
             F.col("month").alias("ov_month"),
-            F.explode("dates").alias("ov_date"),
+            "dates",
         )
-        .where(F.col("ov_date").isNotNull())
-        .distinct()
+        .groupBy("ov_home", "ov_away", "ov_month")
+        .agg(F.array_compact(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("ov_dates"))
     )
     cond = (
         (m["home_canon"] == ov["ov_home"])
@@ -235,7 +235,7 @@ def candidate_dates(matches: DataFrame, aliases: DataFrame, overrides: DataFrame
     )
     return m.join(ov, cond, "left").select(
         "id", "season", "date", "home_team", "away_team", "home_canon", "away_canon",
-        F.coalesce(F.col("ov_date"), F.col("day")).alias("candidate"),
+        F.explode(F.coalesce(F.col("ov_dates"), F.array("day"))).alias("candidate"),
     )
 
 

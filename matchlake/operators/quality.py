@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -53,11 +53,12 @@ def coverage(tables: Tables, seasons: DataFrame) -> DataFrame:
         tables.matches.select("season", F.col("id").alias("match_id"), F.lit(0).alias("t"))
         .unionByName(_child_ids(tables.player_stats).withColumn("t", F.lit(1)))
         .unionByName(_child_ids(tables.lineups).withColumn("t", F.lit(2)))
-        .join(seasons, "season", "left_semi")
     )
     per_id = tagged.groupBy("season", "match_id").agg(
         F.max(F.col("t") == 0).alias("m"), F.max(F.col("t") == 1).alias("s"), F.max(F.col("t") == 2).alias("l")
     )
+    # A child row is a ghost only if no season stores its match.
+    per_id = per_id.withColumn("any", F.max("m").over(Window.partitionBy("match_id"))).join(seasons, "season", "left_semi")
     m, st, li = F.col("m"), F.col("s"), F.col("l")
     counts = per_id.groupBy("season").agg(
         F.count_if(m).alias("total_matches"),
@@ -65,8 +66,8 @@ def coverage(tables: Tables, seasons: DataFrame) -> DataFrame:
         F.count_if(m & li).alias("matches_with_lineups"),
         F.count_if(m & ~st).alias("missing_stats"),
         F.count_if(m & ~li).alias("missing_lineups"),
-        F.count_if(st & ~m).alias("ghost_stats"),
-        F.count_if(li & ~m).alias("ghost_lineups"),
+        F.count_if(st & ~F.col("any")).alias("ghost_stats"),
+        F.count_if(li & ~F.col("any")).alias("ghost_lineups"),
     )
     names = ["total_matches", "matches_with_stats", "matches_with_lineups", "missing_stats",
              "missing_lineups", "ghost_stats", "ghost_lineups"]

@@ -33,10 +33,9 @@ from matchlake.operators.load import (
     quarantine_rows,
 )
 from matchlake.sources.feeds import Feeds, for_seasons
-from matchlake.sources.warehouse import CHILD_TABLES, Tables, Warehouse
+from matchlake.sources.warehouse import CHILD_TABLES, RUN_LOG_TABLE, Tables, Warehouse, by_season
 
 QUARANTINE_TABLE = "quarantine"
-RUN_LOG_TABLE = "_ingest_runs"
 
 
 def first_load(feeds: Feeds, seasons: Sequence[str] = ()) -> Tables:
@@ -136,7 +135,7 @@ def ingest_seasons(
         kept.append(added)
         assert_unique_ids(added, wh.read("matches"))
         counter = SeasonCounter("matches", season_list)
-        wh.append(counter.attach(added), "matches")
+        wh.append(counter.attach(by_season(added)), "matches")
         for s, n in counter.counts().items():
             counts[s]["matches_added"] = n
         matches_now = wh.tables(season_list).matches
@@ -145,7 +144,7 @@ def ingest_seasons(
         if stop_after != "matches":
             rows = player_stats_rows(feeds.player, collapsed, matches_now, aliases, stored.player_stats)
             counter = SeasonCounter("player_stats", season_list)
-            wh.append(counter.attach(rows), "player_stats")
+            wh.append(counter.attach(by_season(rows)), "player_stats")
             for s, n in counter.counts().items():
                 counts[s]["player_rows_added"] = n
 
@@ -155,7 +154,7 @@ def ingest_seasons(
                 feeds.lineup, matches_now, aliases, overrides_hinted, stored.lineups, keep_unlinked=True
             )
             unlinked = SeasonCounter("unlinked", season_list, F.col("match_id").isNull())
-            links = unlinked.attach(links).where(F.col("match_id").isNotNull())
+            links = unlinked.attach(by_season(links)).where(F.col("match_id").isNotNull())
             counter = SeasonCounter("lineups", season_list)
             wh.append(counter.attach(lineups_table_rows(links)), "lineups")
             for s, n in counter.counts().items():

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import literal
-from matchlake.operators import analytics, diagnostics, load, quality
+from matchlake.operators import analytics, diagnostics, documents, load, quality
 from matchlake.operators.clean import canonical_lookup
 from matchlake.operators.clean import canonicalize_teams as _canonicalize
 from matchlake.operators.clean import clean_lineup_feed as _clean_lineups
@@ -26,13 +26,13 @@ from matchlake.operators.clean import clean_player_feed as _clean_players
 from matchlake.operators.clean import collapse_games as _collapse
 from matchlake.plans import ingest
 from matchlake.plans.side_feeds import store_articles, store_fixtures
+from matchlake.rules import EMBEDDING_DIM
 from matchlake.sources import feeds as src
-from matchlake.sources.warehouse import Tables, Warehouse
+from matchlake.sources.warehouse import Tables, Warehouse, register_views
 from matchlake.streaming.feeds import start_feed_stream
 from matchlake.streaming.fixtures import read_fixtures, start_fixture_stream
 
 DEFAULT_SEASON = "2023"
-WAIT_SECONDS = 1800
 
 
 def _feeds(spark: SparkSession, root: str, seasons: Sequence[str] = ()) -> src.Feeds:
@@ -369,7 +369,7 @@ def stream_ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Run the continuous feed ingest over the landed feeds until they are consumed."""
     wh = _scratch(spark, "warehouse")
     q = start_feed_stream(spark, root, wh, f"{wh}/_stream_checkpoint")
-    q.awaitTermination(WAIT_SECONDS)
+    q.awaitTermination()
     return Warehouse(spark, wh).row_counts()
 
 
@@ -384,10 +384,8 @@ def load_fixtures(spark: SparkSession, root: str) -> DataFrame:
 def stream_fixture_status(spark: SparkSession, root: str) -> DataFrame:
     store = _scratch(spark, "fixtures")
     ingest.checkpoint_root(spark)
-    q = start_fixture_stream(
-        spark, root, store, f"{store}/_stream_checkpoint", pattern=f"{src.FEED_FILES['fixtures']}.parquet"
-    )
-    q.awaitTermination(WAIT_SECONDS)
+    q = start_fixture_stream(spark, src.stream_path(root, src.FEED_FILES["fixtures"]), store, f"{store}/_stream_checkpoint")
+    q.awaitTermination()
     return read_fixtures(spark, store)
 
 
@@ -395,3 +393,32 @@ def load_articles(spark: SparkSession, root: str, dim: int = 1536) -> DataFrame:
     """Store the news feed as articles unique by url and read the table back."""
     feed = src.read_news_feed(spark, _path(root, "news"))
     return store_articles(spark, feed, _scratch(spark, "articles"), dim)
+
+
+def fixture_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Each snapshot set aside for invalid JSON, once."""
+    feed = src.read_fixture_feed(spark, _path(root, "fixtures"))
+    return documents.fixture_rejects(feed).select("snapshot_id", "fixture_id", "polled_at").distinct()
+
+
+def article_rejects(spark: SparkSession, root: str, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Each news row set aside, with the first reason that applies."""
+    feed = src.read_news_feed(spark, _path(root, "news"))
+    checked = documents.article_checks(feed, dim).where(F.col("reason").isNotNull())
+    return checked.select("url", "title", "published_date", "reason")
+
+
+# --- free queries ------------------------------------------------------------
+
+#: Goals and expected goals of every team by season, as an example of a free query.
+TEAM_ATTACK = """
+SELECT m.season, p.team, count(DISTINCT m.id) AS games, sum(p.goals) AS goals, sum(p.xg) AS xg
+FROM player_stats p JOIN matches m ON m.id = p.match_id
+GROUP BY m.season, p.team
+"""
+
+
+def warehouse_sql(spark: SparkSession, root: str, statement: str = TEAM_ATTACK) -> DataFrame:
+    """Run a SQL statement over the tables matches, player_stats and lineups."""
+    register_views(_tables(spark, root))
+    return spark.sql(statement)

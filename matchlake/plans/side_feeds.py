@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
+from matchlake.functions.frames import literal
 from matchlake.operators.documents import article_checks, assert_unique_article_ids, new_articles
 from matchlake.rules import EMBEDDING_DIM
 from matchlake.sources.warehouse import Warehouse
@@ -33,8 +34,9 @@ def store_articles(spark: SparkSession, feed: DataFrame, root: str, dim: int = E
     load's start time, one value for the whole run.
     """
     store = Warehouse(spark, root)
+    started = literal(spark.range(1).select(F.localtimestamp()).first()[0])
     stored = store.read(ARTICLES, schema=schemas.NEWS_ARTICLES)
-    added = new_articles(feed, stored, F.localtimestamp(), dim)
+    added = new_articles(feed, stored, started, dim)
     assert_unique_article_ids(added, stored)
     added.write.mode("append").parquet(store.path(ARTICLES))
     rejects = article_checks(feed, dim).where(F.col("reason").isNotNull()).select("url", "title", "reason")

@@ -39,19 +39,12 @@ def for_seasons(df: DataFrame, seasons: Iterable[str] | None) -> DataFrame:
     return df.where(F.col("season").isin(wanted)) if wanted else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-partitioned scan over every core of the cluster.
-
-    A landed file with a single row group is one scan task, and broadcast joins
-    keep that single partition all the way to the write.  When a scan yields
-    fewer partitions than the default parallelism it is spread round-robin; a
-    large input already has many splits and passes through untouched, so big
-    loads pay no extra shuffle.
+def stream_path(root: str, name: str) -> str:
+    """The path of a landed table for a file stream, whether it is one file or a folder.
+
+    Streams refuse the plain path of a single file but take a pattern that matches it.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return f"{table_path(root, name)[:-1]}[t]"
 
 
 def _read(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -65,7 +58,7 @@ def read_match_feed(
     spark: SparkSession, path: str, seasons: Sequence[str] = (), fmt: str = "parquet"
 ) -> DataFrame:
     """Match results and team xG per game, every column as delivered."""
-    return spread(for_seasons(_read(spark, path, schemas.MATCH_FEED, fmt), seasons))
+    return for_seasons(_read(spark, path, schemas.MATCH_FEED, fmt), seasons)
 
 
 def standardize_columns(
@@ -112,14 +105,14 @@ def read_player_feed(
     typed = renamed.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PLAYER_FEED], *extra
     )
-    return spread(for_seasons(typed, seasons))
+    return for_seasons(typed, seasons)
 
 
 def read_lineup_feed(
     spark: SparkSession, path: str, seasons: Sequence[str] = (), fmt: str = "parquet"
 ) -> DataFrame:
     """Squad members per game keyed by a provider game label, counts kept as text."""
-    return spread(for_seasons(_read(spark, path, schemas.LINEUP_FEED, fmt), seasons))
+    return for_seasons(_read(spark, path, schemas.LINEUP_FEED, fmt), seasons)
 
 
 def read_team_aliases(spark: SparkSession, path: str) -> DataFrame:
@@ -131,11 +124,11 @@ def read_date_overrides(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_fixture_feed(spark: SparkSession, path: str) -> DataFrame:
-    return spread(_read(spark, path, schemas.FIXTURE_FEED))
+    return _read(spark, path, schemas.FIXTURE_FEED)
 
 
 def read_news_feed(spark: SparkSession, path: str) -> DataFrame:
-    return spread(_read(spark, path, schemas.NEWS_FEED))
+    return _read(spark, path, schemas.NEWS_FEED)
 
 
 @dataclass(frozen=True)

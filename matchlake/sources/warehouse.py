@@ -58,6 +58,10 @@ class Tables:
         )
 
 
+#: Cutoffs of the finished incremental runs.
+RUN_LOG_TABLE = "_ingest_runs"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -75,10 +79,6 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*cols).where(F.lit(False))
 
 
-def empty_tables(spark: SparkSession) -> Tables:
-    return Tables(*(empty_frame(spark, schemas.WAREHOUSE_TABLES[t]) for t in TABLE_ORDER))
-
-
 class Warehouse:
     """A warehouse root and the typed reads and writes of its tables."""
 
@@ -115,12 +115,13 @@ class Warehouse:
         seasons = sorted(set(seasons))
         counter = SeasonCounter(name, seasons)
         (
-            self._writer(counter.attach(df.where(F.col("season").isin(seasons))), name)
+            self._writer(counter.attach(by_season(df.where(F.col("season").isin(seasons)))), name)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(name))
         )
         counts = counter.counts()
+        escape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
         schema = schemas.WAREHOUSE_TABLES.get(name) or df.schema
         data_schema = StructType([f for f in schema.fields if f.name != "season"])
         for season, n in counts.items():
@@ -128,20 +129,18 @@ class Warehouse:
                 (
                     empty_frame(self.spark, data_schema)
                     .write.mode("overwrite")
-                    .parquet(f"{self.path(name)}/season={season}")
+                    .parquet(f"{self.path(name)}/season={escape(season)}")
                 )
         return counts
 
     def reset(self) -> None:
-        """Replace all three tables with empty ones, children first."""
+        """Replace all three tables with empty ones, children first, and forget finished incremental runs."""
         for name in (*CHILD_TABLES, "matches"):
             empty = empty_frame(self.spark, schemas.WAREHOUSE_TABLES[name])
-            self._writer(empty, name).mode("overwrite").parquet(self.path(name))
-
-    def register_views(self, prefix: str = "") -> None:
-        """Expose the three tables to ``spark.sql`` as temporary views."""
-        for name in TABLE_ORDER:
-            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+            # Static, whatever the session says: a dynamic overwrite would keep every partition.
+            self._writer(empty, name).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
+        if path_exists(self.spark, self.path(RUN_LOG_TABLE)):
+            empty_frame(self.spark, schemas.INGEST_RUN_LOG).write.mode("overwrite").parquet(self.path(RUN_LOG_TABLE))
 
     def row_counts(self) -> DataFrame:
         """(table_name, season, rows) for every season present in each table."""
@@ -152,6 +151,17 @@ class Warehouse:
         return df.write.partitionBy("season").option("compression", "zstd")
 
 
+def by_season(df: DataFrame) -> DataFrame:
+    """``df`` dealt out for a write by season: files follow the bytes of a season, not the number of tasks."""
+    return df.hint("rebalance", "season")
+
+
+def register_views(tables: Tables, prefix: str = "") -> None:
+    """Expose the three tables to ``spark.sql`` as temporary views."""
+    for name in TABLE_ORDER:
+        tables.get(name).createOrReplaceTempView(f"{prefix}{name}")
+
+
 def table_row_counts(tables: Tables) -> DataFrame:
     """(table_name, season, rows) of each table and season with rows."""
     parts = [

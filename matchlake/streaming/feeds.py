@@ -24,33 +24,26 @@ from matchlake.sources.feeds import (
     read_match_feed,
     read_player_feed,
     read_team_aliases,
+    stream_path,
+    table_path,
 )
 
-# Default file-name globs of the feeds in a landing folder.
-FEED_GLOBS = {key: f"{name}.parquet" for key, name in FEED_FILES.items()}
-
 
 def start_feed_stream(
     spark: SparkSession,
     landing: str,
     root: str,
     checkpoint: str,
-    files: dict[str, str] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Ingest rows as they land into the warehouse at ``root``.
 
-    ``landing`` is the folder the feeds land in; ``files`` maps each feed
-    ('match', 'player', 'lineup', 'aliases', 'overrides') to its file-name glob
-    there.  The rule tables are read whole at each micro-batch.
+    ``landing`` is the folder the feeds land in, each as one file or as a folder of
+    part files.  The rule tables are read whole at each micro-batch.
     """
-    files = {**FEED_GLOBS, **(files or {})}
 
     def arrivals_of(key: str, schema):
-        return (
-            spark.readStream.schema(schema).option("pathGlobFilter", files[key])
-            .parquet(landing).select("season")
-        )
+        return spark.readStream.schema(schema).parquet(stream_path(landing, FEED_FILES[key])).select("season")
 
     arrivals = (
         arrivals_of("match", schemas.MATCH_FEED)
@@ -59,7 +52,7 @@ def start_feed_stream(
     )
 
     def landed(key: str) -> str:
-        return f"{landing.rstrip('/')}/{files[key]}"
+        return table_path(landing, FEED_FILES[key])
 
     def load(batch, _batch_id):
         seasons = sorted(r["season"] for r in batch.where(F.col("season").isNotNull()).distinct().collect())

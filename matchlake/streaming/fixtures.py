@@ -14,7 +14,6 @@ rewrite however large the table grows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from matchlake import schemas
 from matchlake.operators.documents import FIXTURE_VALUES, fixture_rejects, fixture_snapshots
-from matchlake.plans.ingest import stage
+from matchlake.functions.staging import stage, staged_tables
 from matchlake.sources.warehouse import Warehouse
 
 STORE = "fixtures"
@@ -59,9 +58,8 @@ def merge_fixtures(
         fixture_snapshots(batch).where(F.col("valid"))
         .select(*schemas.FIXTURE_STORE.fieldNames())
         .withColumn("bucket", fixture_bucket(buckets))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    try:
+    with staged_tables(spark):
         touched = sorted(r["bucket"] for r in valid.select("bucket").distinct().collect())
         if touched:
             stored = wh.read(STORE, schema=STORE_SCHEMA).where(F.col("bucket").isin(touched))
@@ -74,8 +72,6 @@ def merge_fixtures(
                 .partitionBy("bucket")
                 .parquet(wh.path(STORE))
             )
-    finally:
-        valid.unpersist()
     rejects = fixture_rejects(batch)
     if batch_id is None:
         rejects.write.mode("append").parquet(wh.path(REJECTS))
@@ -101,15 +97,11 @@ def start_fixture_stream(
     source: str,
     root: str,
     checkpoint: str,
-    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Stream snapshot files landing in folder ``source`` into the fixtures store at ``root``.
-
-    ``pattern`` (a file-name glob) selects the snapshot files when the folder
-    also holds other files.
+    """Stream the snapshot files that land at ``source``, a folder or pattern, into the fixtures store at ``root``.
 
     Progress lives in ``checkpoint`` (a shared folder), so a stopped query resumes
     where it stopped; a micro-batch replayed after a failure merges to the same
@@ -118,8 +110,6 @@ def start_fixture_stream(
     reader = spark.readStream.schema(schemas.FIXTURE_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     stream = reader.parquet(source)
     writer = stream.writeStream.foreachBatch(lambda df, i: merge_fixtures(spark, df, root, i, buckets)).option(
         "checkpointLocation", checkpoint

@@ -38,8 +38,8 @@ def test_lineup_links_and_starters(feeds, tables):
     assert sorted(r["src_row"] for r in links) == [1, 2, 3, 4, 5]
     assert [r["src_row"] for r in links if not r["is_starter"]] == [2]
     row3 = [r for r in links if r["src_row"] == 3][0]
-    granada_game = tables.matches.where(F.col("home_team") == "Granada").first()
-    assert row3["match_id"] == granada_game["id"]
+    eastvale_game = tables.matches.where(F.col("home_team") == "Eastvale").first()
+    assert row3["match_id"] == eastvale_game["id"]
 
 
 def test_table_counts(tables):
@@ -55,41 +55,41 @@ def test_season_volume(tables):
 def test_standings(tables):
     rows = [tuple(r) for r in analytics.standings(tables.matches, "2023", k=5).collect()]
     assert rows == [
-        (1, "Real Madrid", 7, 6, 1, 5),
-        (2, "Alaves", 3, 2, 4, -2),
-        (3, "Granada", 1, 2, 3, -1),
-        (4, "Athletic Club", 1, 1, 3, -2),
+        (1, "Northgate", 7, 6, 1, 5),
+        (2, "Ashford", 3, 2, 4, -2),
+        (3, "Eastvale", 1, 2, 3, -1),
+        (4, "Bexley Rovers", 1, 1, 3, -2),
     ]
 
 
 def test_xg_underperformers(tables):
     rows = [tuple(r) for r in analytics.xg_underperformers(tables.player_stats).collect()]
     assert rows == [
-        ("P3", "Alaves", 2, Decimal("6.00"), Decimal("-4.00")),
-        ("P1", "Real Madrid", 3, Decimal("5.01"), Decimal("-2.01")),
+        ("P3", "Ashford", 2, Decimal("6.00"), Decimal("-4.00")),
+        ("P1", "Northgate", 3, Decimal("5.01"), Decimal("-2.01")),
     ]
 
 
 def test_buildup_leaders_strict_threshold(tables):
     rows = [tuple(r) for r in analytics.buildup_leaders(tables.player_stats, min_minutes=45).collect()]
-    assert rows == [("P1", "Real Madrid", 179, Decimal("0.75"))]
+    assert rows == [("P1", "Northgate", 179, Decimal("0.75"))]
 
 
 def test_fouls_per_game(tables):
     rows = [tuple(r) for r in analytics.fouls_per_game(tables.lineups).collect()]
     assert rows == [
-        ("Granada", 1, 3, Decimal("3.0")),
-        ("Real Madrid", 2, 5, Decimal("2.5")),
-        ("Alaves", 1, 1, Decimal("1.0")),
-        ("Athletic Club", 1, 0, Decimal("0.0")),
+        ("Eastvale", 1, 3, Decimal("3.0")),
+        ("Northgate", 2, 5, Decimal("2.5")),
+        ("Ashford", 1, 1, Decimal("1.0")),
+        ("Bexley Rovers", 1, 0, Decimal("0.0")),
     ]
 
 
 def test_matches_without_children(tables):
     no_stats = [(r["home_team"], r["away_team"]) for r in quality.matches_without(tables, "2023", "player_stats").collect()]
     no_lineups = [(r["home_team"], r["away_team"]) for r in quality.matches_without(tables, "2023", "lineups").collect()]
-    assert no_stats == [("Girona", "Real Madrid")]
-    assert no_lineups == [("Alaves", "Granada"), ("Girona", "Real Madrid")]
+    assert no_stats == [("Dunmore", "Northgate")]
+    assert no_lineups == [("Ashford", "Eastvale"), ("Dunmore", "Northgate")]
 
 
 def test_tagged_ids_and_ghosts(tables):
@@ -100,14 +100,14 @@ def test_tagged_ids_and_ghosts(tables):
 def test_season_audit_verdicts(spark, tables):
     rows = {
         r["check"]: r
-        for r in quality.season_audit(tables, "2023", champion=("Real Madrid", 95)).collect()
+        for r in quality.season_audit(tables, "2023", champion=("Northgate", 95)).collect()
     }
     assert rows["volume"]["status"] == "WARN"
     assert rows["sync"]["status"] == "FAIL"
     assert rows["sync"]["observed"] == "5/4/3"
     assert rows["ghost_stats"]["status"] == "PASS"
     assert rows["champion"]["status"] == "WARN"
-    assert rows["champion"]["observed"] == "Real Madrid:7"
+    assert rows["champion"]["observed"] == "Northgate:7"
     assert rows["overall"]["status"] == "FAIL"
 
 
@@ -123,5 +123,5 @@ def test_requested_season_without_matches_fails(spark, tables):
 
 def test_one_sided_teams_kept_on_request(tables):
     rows = {r["team"]: tuple(r)[2:] for r in analytics.league_table(tables.matches, include_one_sided=True).collect()}
-    assert rows["Girona"] == (1, 1, 1, 0)
-    assert rows["Real Madrid"] == (7, 6, 1, 5)
+    assert rows["Dunmore"] == (1, 1, 1, 0)
+    assert rows["Northgate"] == (7, 6, 1, 5)

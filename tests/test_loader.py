@@ -51,17 +51,17 @@ def test_resume_after_stop_equals_one_run(spark, root, stop):
 
 def test_reload_keeps_stored_values_and_fills_late_team(spark, root):
     feeds = golden.feeds(spark)
-    early = Feeds(feeds.match, feeds.player.where(F.col("team") != "Alaves"), feeds.lineup, feeds.aliases, feeds.overrides)
+    early = Feeds(feeds.match, feeds.player.where(F.col("team") != "Ashford"), feeds.lineup, feeds.aliases, feeds.overrides)
     ingest.ingest_seasons(spark, early, root)
     corrected = golden.match_feed(spark, golden.MATCH_ROWS + [
-        (7, "2023", 3, datetime(2024, 1, 6, 18, 0), "Real Madrid", "Alaves", 0, 0, 0.1, 0.1),
+        (7, "2023", 3, datetime(2024, 1, 6, 18, 0), "Northgate", "Ashford", 0, 0, 0.1, 0.1),
     ])
     # A corrected score arrives in a later row of game 3; the first value still wins and
     # the stored match is never updated.
     later = Feeds(corrected, feeds.player, feeds.lineup, feeds.aliases, feeds.overrides)
     summary = {r["season"]: tuple(r)[1:4] for r in ingest.ingest_seasons(spark, later, root).collect()}
     assert summary == {"2023": (0, 1, 0)}
-    stored = Warehouse(spark, root).read("matches").where(F.col("away_team") == "Alaves").first()
+    stored = Warehouse(spark, root).read("matches").where(F.col("away_team") == "Ashford").first()
     assert (stored["home_score"], stored["away_score"]) == (3, 0)
 
 
@@ -78,7 +78,7 @@ def test_quarantine_off_raises_before_any_write(spark, root):
 def test_delete_matches_removes_children_and_leaves_no_ghosts(spark, root):
     feeds = golden.feeds(spark)
     ingest.ingest_seasons(spark, feeds, root)
-    keys = Warehouse(spark, root).read("matches").where(F.col("home_team") == "Athletic Club").select(
+    keys = Warehouse(spark, root).read("matches").where(F.col("home_team") == "Bexley Rovers").select(
         "season", "date", "home_team", "away_team"
     )
     left = {(r["table_name"], r["season"]): r["rows"] for r in ingest.delete_matches(spark, root, keys).collect()}
@@ -107,3 +107,26 @@ def test_incremental_runs_resume_from_the_log(spark, root):
     before = counts(spark, root)
     ingest.incremental_ingest(spark, feeds, root, [cutoff])
     assert counts(spark, root) == before == {("matches", "2023"): 5, ("player_stats", "2023"): 5, ("lineups", "2023"): 5}
+
+
+def test_reset_empties_a_warehouse_whatever_the_overwrite_mode(spark):
+    feeds, root = golden.feeds(spark), tempfile.mkdtemp(prefix="matchlake-wh-")
+    ingest.incremental_ingest(spark, feeds, root, [golden.FETCHED])
+    loaded = sorted(map(tuple, Warehouse(spark, root).row_counts().collect()))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        Warehouse(spark, root).reset()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert Warehouse(spark, root).row_counts().collect() == []
+    ingest.incremental_ingest(spark, feeds, root, [golden.FETCHED])
+    assert sorted(map(tuple, Warehouse(spark, root).row_counts().collect())) == loaded
+
+
+def test_a_season_label_may_hold_a_slash(spark):
+    feeds, root = golden.feeds(spark), tempfile.mkdtemp(prefix="matchlake-wh-")
+    renamed = Feeds(*(f.withColumn("season", F.lit("2023/24")) for f in (feeds.match, feeds.player, feeds.lineup)), feeds.aliases, feeds.overrides)
+    ingest.ingest_seasons(spark, renamed, root)
+    keys = Warehouse(spark, root).read("matches").select("season", "date", "home_team", "away_team")
+    ingest.delete_matches(spark, root, keys)
+    assert Warehouse(spark, root).row_counts().collect() == []

@@ -5,12 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlake.functions.columns import date_token, exact_decimal, lenient_int, starter_flag
 from matchlake.operators import analytics, load
 from matchlake.operators.clean import canonicalize_teams, collapse_games
+from matchlake.operators.load import candidate_dates
+from matchlake.operators.quality import coverage, season_frame
 from matchlake.plans.ingest import first_load
 from matchlake.sources.feeds import standardize_columns
+from matchlake.sources.warehouse import Tables
 
 from . import golden
 
@@ -51,16 +55,16 @@ def test_standardize_columns(spark):
 
 def test_alias_matching_is_exact(spark):
     feeds = golden.feeds(spark)
-    extra = golden.lineup_feed(spark, [(8, "2023-08-12 g1", "cádiz", "X", "Forward", "1")])
+    extra = golden.lineup_feed(spark, [(8, "2023-08-12 g1", "Dúnmore", "X", "Forward", "1")])
     out = {r["spelling"]: r for r in canonicalize_teams(feeds.match, feeds.player, extra, feeds.aliases).collect()}
-    assert out["cádiz"]["canonical"] == "cádiz" and not out["cádiz"]["aliased"]
-    assert out["Athletic Club"]["aliased"]
+    assert out["Dúnmore"]["canonical"] == "Dúnmore" and not out["Dúnmore"]["aliased"]
+    assert out["Bexley Rovers"]["aliased"]
 
 
 def test_unpadded_label_does_not_link(spark):
     feeds = golden.feeds(spark)
     tables = first_load(feeds)
-    odd = golden.lineup_feed(spark, [(1, "2023-8-12 g1", "Real Madrid", "P1", "Forward", "2")])
+    odd = golden.lineup_feed(spark, [(1, "2023-8-12 g1", "Northgate", "P1", "Forward", "2")])
     assert load.lineup_links(odd, tables.matches, feeds.aliases, feeds.overrides).count() == 0
     reasons = [r["reason"] for r in load.unlinked_lineups(odd, tables.matches, feeds.aliases, feeds.overrides).collect()]
     assert reasons == ["no_date"]
@@ -120,3 +124,19 @@ def test_quarantine_reasons(spark):
         ("match_feed", 1, "null_game_id"), ("match_feed", 2, "invalid_game"),
         ("player_feed", 10, "null_game_id"), ("player_feed", 11, "unknown_game"), ("player_feed", 12, "invalid_game"),
     ]
+
+
+def test_an_override_without_dates_leaves_no_candidate(spark):
+    feeds = golden.feeds(spark)
+    empty = spark.createDataFrame([("Eastvale", "Bexley Rovers", "2023-10", [])], feeds.overrides.schema)
+    dates = candidate_dates(first_load(feeds).matches, feeds.aliases, empty)
+    assert dates.where(F.col("home_team") == "Eastvale").count() == 0 and dates.count() == 4
+
+
+def test_a_child_of_another_seasons_match_is_no_ghost(spark):
+    tables = first_load(golden.feeds(spark))
+    moved = Tables(tables.matches, tables.player_stats.withColumn("season", F.lit("2022")), tables.lineups)
+    row = coverage(moved, season_frame(spark, ["2022"])).first()
+    assert (row["total_matches"], row["ghost_stats"]) == (0, 0)
+    lost = Tables(tables.matches.where("home_team != 'Northgate'"), tables.player_stats, tables.lineups)
+    assert coverage(lost, season_frame(spark, ["2023"])).first()["ghost_stats"] == 1

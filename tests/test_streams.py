@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 from datetime import datetime
 
+import pytest
+
 from matchlake import schemas
 from matchlake.operators.documents import latest_fixtures
+from matchlake.plans import ingest, jobs
+from matchlake.sources.feeds import load_feeds
+from matchlake.sources.warehouse import table_row_counts
 from matchlake.streaming.fixtures import read_fixtures, start_fixture_stream
 
 # Snapshots made up for the test: fixture 1 polled three times (the last one arrives
@@ -36,3 +42,27 @@ def test_stream_with_restarts_equals_batch_load(spark):
     every = spark.createDataFrame([r for rows in SNAPSHOTS for r in rows], schemas.FIXTURE_FEED)
     batch = {r["fixture_id"]: (r["status"], r["home_score"]) for r in latest_fixtures(every).collect()}
     assert batch == got
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_tables_landed_as_files_or_folders(spark, sf001, parts):
+    landing = tempfile.mkdtemp(prefix="matchlake-landing-")
+    for name in ("match_feed", "player_feed", "lineup_feed", "team_aliases", "date_overrides", "fixture_feed"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if parts > 1:
+            table.repartition(parts).write.parquet(f"{landing}/{name}.parquet")
+        else:
+            shutil.copy(f"{sf001}/{name}.parquet", landing)
+    assert jobs.stream_fixture_status(spark, landing).count() == jobs.load_fixtures(spark, landing).count() > 0
+    streamed = {tuple(r) for r in jobs.stream_ingest_feeds(spark, landing).collect()}
+    expected = {tuple(r) for r in table_row_counts(ingest.first_load(load_feeds(spark, landing))).collect()}
+    assert streamed == expected
+
+
+def test_rejected_snapshots_and_free_queries(spark, sf001):
+    stored = jobs.load_fixtures(spark, sf001).count()
+    rejects = jobs.fixture_rejects(spark, sf001)
+    assert stored > 0 and rejects.count() == rejects.select("snapshot_id").distinct().count()
+    reasons = {r["reason"] for r in jobs.article_rejects(spark, sf001).select("reason").distinct().collect()}
+    assert reasons <= {"invalid_json", "missing_embedding", "wrong_length"}
+    assert jobs.warehouse_sql(spark, sf001, "SELECT count(*) FROM matches").first()[0] > 0
