@@ -39,6 +39,8 @@ SMALL = 20
 SPARE = 16
 #: 64-bit words of the parity sketch.
 SKETCH = 16
+#: Bits that mark the documents whose texts a comparison needs.
+MARKS = 2**24
 #: Bytes of text hashed at a time.
 GROUP_BYTES = 2**20
 
@@ -194,12 +196,38 @@ def _apart(a: str, b: str) -> Column:
     )
 
 
+def _maybe_in(ids: DataFrame) -> Column:
+    """Whether a doc_id may be in ``ids``: false only if it is not.
+
+    Every task gets one bit for each of MARKS hash values, a fixed size, so that most other
+    texts are dropped where they are read and never shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    marked = np.zeros(MARKS // 8, np.uint8)
+    # The bitmap functions number values from one.
+    found = ids.select((place + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")
+    )
+    for row in found.toLocalIterator():
+        bits = np.frombuffer(row["bits"], np.uint8)
+        at = (row["part"] - 1) * len(bits)
+        marked[at : at + len(bits)] = bits
+    shared = ids.sparkSession.sparkContext.broadcast(marked)
+
+    @F.arrow_udf("boolean")
+    def test(places: pa.Array) -> pa.Array:
+        p = places.to_numpy()
+        return pa.array((shared.value[p // 8] >> (p % 8)) & 1 == 1)
+
+    return test(place)
+
+
 def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough, compared in full."""
     pairs = stage(pairs.distinct(), "candidates")
-    # Staged ids have a known size, so the planner moves them to the texts if they are few.
     needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-    texts = stage(_texts(docs).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = _texts(docs).where(_maybe_in(needed)).join(needed, "doc_id", "left_semi")
+    texts = stage(texts.dropDuplicates(["doc_id"]), "candidate-texts")
 
     @F.arrow_udf("boolean")
     def similar(x: pa.Array, y: pa.Array) -> pa.Array:
