@@ -37,8 +37,10 @@ CLASSES = 16
 SMALL = 20
 #: Prefix shingles counted beyond those that a set without frequent shingles needs.
 SPARE = 16
-#: 64-bit words of the parity sketch.
-SKETCH = 16
+#: 64-bit words of the parity sketch, and of the second one that sets of over LONG shingles
+#: have besides, since they fill the first.
+SKETCH, WIDE_SKETCH = 16, 256
+LONG = 1000
 #: Bytes of text hashed at a time.
 GROUP_BYTES = 2**20
 
@@ -148,9 +150,9 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCEN
     return np.concatenate(out)
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, size: int = SKETCH) -> np.ndarray:
     """Parity bits: sketches of two sets differ in no more bits than the sets in shingles."""
-    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * size), minlength=64 * size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -187,19 +189,29 @@ def _column(values: tuple) -> pa.Array:
 def _apart(a: str, b: str) -> Column:
     """Whether sizes and sketches prove that two sets are not similar."""
     differ = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH))
-    total = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return (F.least(f"{a}.n", f"{b}.n") * 100 < PERCENT * F.greatest(f"{a}.n", f"{b}.n")) | _too_many(differ, a, b)
+
+
+def _too_many(differ: Column, a: str, b: str) -> Column:
+    """Whether two sets that differ in at least ``differ`` shingles are not similar."""
     # 100 * shared >= p * union is the same as (100 + p) * different <= (100 - p) * total.
-    return (F.least(f"{a}.n", f"{b}.n") * 100 < PERCENT * F.greatest(f"{a}.n", f"{b}.n")) | (
-        differ * (100 + PERCENT) > (100 - PERCENT) * total
-    )
+    return differ * (100 + PERCENT) > (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough, compared in full."""
-    pairs = stage(pairs.distinct(), "candidates")
+def _verify(pairs: DataFrame, wide: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough, compared in full.
+
+    ``wide`` (doc_id, s) has the wide sketches of long sets; they settle most pairs of long
+    texts, so that these texts need not be moved.
+    """
+    bits = F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    pairs = pairs.distinct().join(wide.toDF("a", "x"), "a", "left").join(wide.toDF("b", "y"), "b", "left")
+    pairs = stage(pairs.where(~F.coalesce(_too_many(differ, "x", "y"), F.lit(False))).select("a", "b"), "candidates")
     # Staged ids have a known size, so the planner moves them to the texts if they are few.
     needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-    texts = stage(_texts(docs).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    # Both joins below read the one shuffle that drops repeated ids.
+    texts = _texts(docs).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     @F.arrow_udf("boolean")
     def similar(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -251,10 +263,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     frequent = spark.sparkContext.broadcast(np.union1d(often, more))
 
     def index(i: int, s: np.ndarray) -> tuple:
-        return i, len(s), sketch(s), signatures(s, frequent.value)
+        wide = sketch(s, WIDE_SKETCH) if len(s) > LONG else np.empty(0, np.int64)
+        return i, len(s), sketch(s), wide, signatures(s, frequent.value)
 
-    columns = ["doc_id", "n", "sketch", "signatures"]
-    indexed = stage(_by_text(docs, index, "doc_id long, n long, sketch array<long>, signatures array<long>", columns)
+    columns = ["doc_id", "n", "sketch", "wide", "signatures"]
+    schema = "doc_id long, n long, sketch array<long>, wide array<long>, signatures array<long>"
+    indexed = stage(_by_text(docs, index, schema, columns)
                     .join(repeats, "doc_id", "left_anti"), "signatures")
     holders = Window.partitionBy("signature")
     shared = stage(
@@ -263,12 +277,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .withColumn("alone", F.count(F.lit(1)).over(holders) == 1)
         .where(~F.col("alone")).select("signature", "doc_id", "hub"), "shared-signatures")
     about = indexed.select("doc_id", F.struct("n", "sketch").alias("s")).dropDuplicates(["doc_id"])
+    wide = indexed.where(F.size("wide") > 0).select("doc_id", F.struct("n", "wide").alias("s")).dropDuplicates(["doc_id"])
 
     # First compare each document with one holder of each of its signatures.  The holder with
     # the most signatures has the fewest shingles of its own, so it is close to most others.
     near = shared.where("doc_id != hub").select(F.col("doc_id").alias("b"), F.col("hub").alias("a")).distinct()
     near = near.join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(~_apart("x", "y")).select("a", "b")
-    links = stage(_verify(near, docs), "first-links")
+    links = stage(_verify(near, wide, docs), "first-links")
     groups = connected_components(links)
 
     # Then compare what shares a signature but is in different groups so far.
@@ -280,7 +295,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     held = stage(held.join(mixed, "signature", "left_semi").join(about, "doc_id").select("signature", "doc_id", "g", "s"), "undecided")
     a, b = held.toDF("signature", "a", "ga", "x"), held.toDF("signature", "b", "gb", "y")
     more = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & ~_apart("x", "y")).select("a", "b")
-    groups = connected_components(links.unionByName(_verify(more, docs)))
+    groups = connected_components(links.unionByName(_verify(more, wide, docs)))
 
     labels = nodes.join(groups, "node", "left").select("known", F.coalesce("component", "node").alias("component_id"))
     return sets.dropDuplicates(["doc_id"]).join(labels, "known", "left").select(
