@@ -210,16 +210,17 @@ class WordBpe:
             for found in chunked
         ]
 
-    def encode_all(self, texts: Iterable[str]) -> Iterator[tuple[bytes, str]]:
+    def encode_groups(self, texts: Iterable[str]) -> Iterator[list[tuple[bytes, str]]]:
         """``encode`` in groups of about GROUP_LETTERS letters, to bound the memory for their words."""
         group, size = [], 0
         for text in texts:
             group.append(text)
             size += len(text)
             if size >= GROUP_LETTERS:
-                yield from self.encode(group)
+                yield self.encode(group)
                 group, size = [], 0
-        yield from self.encode(group)
+        if group:
+            yield self.encode(group)
 
 
 @lru_cache(maxsize=2)
@@ -240,15 +241,17 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("ids array<int>, decoded string")
-    def tokenize(texts: pa.Array) -> pa.Array:
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(shared.value)
-        encoded = list(tokenizer.encode_all(text.as_py() or "" for text in texts))
-        ends = np.cumsum([0] + [len(ids) // 4 for ids, _ in encoded], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join([ids for ids, _ in encoded]), dtype=np.int32))
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(ends, values), pa.array([text for _, text in encoded], pa.string())],
-            ["ids", "decoded"],
-        )
+        for texts in batches:
+            # Each group leaves before the next is encoded, so a batch's results never pile up.
+            for encoded in tokenizer.encode_groups(text.as_py() or "" for text in texts):
+                ends = np.cumsum([0] + [len(ids) // 4 for ids, _ in encoded], dtype=np.int32)
+                values = pa.array(np.frombuffer(b"".join([ids for ids, _ in encoded]), dtype=np.int32))
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(ends, values), pa.array([text for _, text in encoded], pa.string())],
+                    ["ids", "decoded"],
+                )
 
     columns = [c for c in docs.columns if c not in ("token_ids", "decoded")]
     return docs.select(*columns, tokenize("text").alias("_tokens")).select(
