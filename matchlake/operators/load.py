@@ -163,6 +163,16 @@ def _stored_teams(children: DataFrame) -> DataFrame:
     )
 
 
+def rows_not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Child rows whose feed row is not stored yet for the same match.
+
+    A child id depends only on the feed row and the match, so it tells whether the row
+    was added by an earlier load.
+    """
+    keys = ["season", "match_id", "id"]
+    return rows.join(stored.select(*keys), keys, "left_anti").select(rows.columns)
+
+
 def player_stats_rows(
     player_feed: DataFrame,
     collapsed: DataFrame,

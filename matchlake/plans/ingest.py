@@ -31,6 +31,7 @@ from matchlake.operators.load import (
     new_matches,
     player_stats_rows,
     quarantine_rows,
+    rows_not_stored,
 )
 from matchlake.sources.feeds import Feeds, for_seasons
 from matchlake.sources.warehouse import CHILD_TABLES, RUN_LOG_TABLE, Tables, Warehouse, by_season
@@ -91,6 +92,7 @@ def ingest_seasons(
     seasons: Sequence[str] = (),
     on_error: str = "quarantine",
     stop_after: str | None = None,
+    complete_teams: bool = True,
 ) -> DataFrame:
     """Load ``seasons`` (all feed seasons when empty) into the warehouse at ``root``.
 
@@ -100,6 +102,10 @@ def ingest_seasons(
     with ``'quarantine'`` rejects are written to the ``quarantine`` table.
     ``stop_after`` ('matches' or 'player_stats') ends the run after that table,
     for staged loads; a later full run completes it.
+
+    A team that has rows for a match is taken as complete and gets no more.  Where a
+    team's rows may arrive in parts, ``complete_teams=False`` compares row by row instead
+    and adds those not stored yet.
     """
     if on_error not in ("quarantine", "raise"):
         raise ValueError("on_error must be 'quarantine' or 'raise'")
@@ -142,7 +148,10 @@ def ingest_seasons(
 
         # 2. player_stats, skipping (match, team) pairs stored before this run.
         if stop_after != "matches":
-            rows = player_stats_rows(feeds.player, collapsed, matches_now, aliases, stored.player_stats)
+            known = stored.player_stats if complete_teams else None
+            rows = player_stats_rows(feeds.player, collapsed, matches_now, aliases, known)
+            if not complete_teams:
+                rows = rows_not_stored(rows, stored.player_stats)
             counter = SeasonCounter("player_stats", season_list)
             wh.append(counter.attach(by_season(rows)), "player_stats")
             for s, n in counter.counts().items():
@@ -151,12 +160,16 @@ def ingest_seasons(
         # 3. lineups; unlinked rows are counted during the same pass.
         if stop_after not in ("matches", "player_stats"):
             links = lineup_links(
-                feeds.lineup, matches_now, aliases, overrides_hinted, stored.lineups, keep_unlinked=True
+                feeds.lineup, matches_now, aliases, overrides_hinted,
+                stored.lineups if complete_teams else None, keep_unlinked=True,
             )
             unlinked = SeasonCounter("unlinked", season_list, F.col("match_id").isNull())
             links = unlinked.attach(by_season(links)).where(F.col("match_id").isNotNull())
             counter = SeasonCounter("lineups", season_list)
-            wh.append(counter.attach(lineups_table_rows(links)), "lineups")
+            rows = lineups_table_rows(links)
+            if not complete_teams:
+                rows = rows_not_stored(rows, stored.lineups)
+            wh.append(counter.attach(rows), "lineups")
             for s, n in counter.counts().items():
                 counts[s]["lineup_rows_added"] = n
             for s, n in unlinked.counts().items():

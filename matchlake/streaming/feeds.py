@@ -2,10 +2,10 @@
 
 The three landing folders are read as file streams; a micro-batch only tells
 which seasons received rows.  For those seasons the loader runs over everything
-landed so far.  The loader is idempotent (new natural keys and missing
-(match, team) pairs only), so player and lineup rows that arrive before their
-match simply link in a later micro-batch, and a replayed micro-batch adds
-nothing.
+landed so far.  The loader adds only matches and feed rows not stored yet, so
+player and lineup rows that arrive before their match link in a later
+micro-batch, a team's rows may arrive in several, and a replayed micro-batch
+adds nothing.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def start_feed_stream(
             read_team_aliases(spark, landed("aliases")),
             read_date_overrides(spark, landed("overrides")),
         )
-        ingest_seasons(spark, feeds, root, seasons)
+        ingest_seasons(spark, feeds, root, seasons, complete_teams=False)
 
     writer = arrivals.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 from datetime import datetime
@@ -12,7 +13,8 @@ from matchlake import schemas
 from matchlake.operators.documents import latest_fixtures
 from matchlake.plans import ingest, jobs
 from matchlake.sources.feeds import load_feeds
-from matchlake.sources.warehouse import table_row_counts
+from matchlake.sources.warehouse import Warehouse, table_row_counts
+from matchlake.streaming.feeds import start_feed_stream
 from matchlake.streaming.fixtures import read_fixtures, start_fixture_stream
 
 # Snapshots made up for the test: fixture 1 polled three times (the last one arrives
@@ -66,3 +68,27 @@ def test_rejected_snapshots_and_free_queries(spark, sf001):
     reasons = {r["reason"] for r in jobs.article_rejects(spark, sf001).select("reason").distinct().collect()}
     assert reasons <= {"invalid_json", "missing_embedding", "wrong_length"}
     assert jobs.warehouse_sql(spark, sf001, "SELECT count(*) FROM matches").first()[0] > 0
+
+
+def test_feed_stream_keeps_team_rows_that_arrive_in_parts(spark, sf001):
+    source = os.path.join(os.path.dirname(sf001), "sf0.001")
+    folder = tempfile.mkdtemp(prefix="matchlake-parts-")
+    landing, root = f"{folder}/landing", f"{folder}/warehouse"
+
+    def land(name, condition="true"):
+        rows = spark.read.parquet(f"{source}/{name}.parquet").where(condition)
+        rows.coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+    for name in ("match_feed", "team_aliases", "date_overrides"):
+        land(name)
+    for rest in (0, 1):
+        land("player_feed", f"src_row % 2 = {rest}")
+        land("lineup_feed", f"src_row % 2 = {rest}")
+        stream = start_feed_stream(spark, landing, root, f"{folder}/checkpoint")
+        stream.awaitTermination()
+    once = ingest.first_load(load_feeds(spark, source))
+    parts = Warehouse(spark, root).tables()
+    for table in ("player_stats", "lineups"):
+        expected = sorted((r["id"], r["match_id"]) for r in getattr(once, table).select("id", "match_id").collect())
+        assert sorted((r["id"], r["match_id"]) for r in getattr(parts, table).select("id", "match_id").collect()) == expected
+        assert expected
