@@ -14,6 +14,8 @@ from matchlake.llm import bpe, exact_dedup, language, mixing, queries, shingle_j
 
 #: A document whose likeliest language is less likely than this is in none of them.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Documents that share this many hundredths of their shingles of so many words are near copies.
+COPY_WORDS, COPY_PERCENT = 5, 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,7 +31,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    copies = shingle_join.near_copies(docs).where("doc_id != component_id").select("doc_id")
+    copies = shingle_join.near_copies(docs, COPY_WORDS, COPY_PERCENT).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

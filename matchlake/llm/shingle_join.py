@@ -24,17 +24,14 @@ from pyspark.sql import functions as F
 from matchlake.functions.staging import stage
 from matchlake.llm.components import connected_components
 
+#: Words in a shingle, and the least similarity in hundredths, unless a caller names others.
 WORDS = 4
-#: Least similarity in hundredths.
 PERCENT = 85
 #: A shingle in more documents than this is frequent; the limit rises with the data so that
 #: the list of frequent shingles, which every task gets, has at most MOST_FREQUENT entries.
 RARE_DOCUMENTS, MOST_FREQUENT = 8, 2**20
 #: Frequent shingles fall into this many classes; only shingles of a class are combined.
 CLASSES = 16
-#: Sets with fewer shingles are too small for pairs and are indexed by single shingles; so are
-#: sets similar to them.  From here on, all classes together hold enough pairs.
-SMALL = 20
 #: Prefix shingles counted beyond those that a set without frequent shingles needs.
 SPARE = 16
 #: 64-bit words of the parity sketch, and of the second one that sets of over LONG shingles
@@ -65,7 +62,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     return values, space
 
 
-def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
+def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     """The sorted distinct 64-bit shingle hashes of each text.
 
     Words are separated by ASCII white space and A-Z count as a-z.  A text with fewer than
@@ -104,11 +101,20 @@ def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
     return out
 
 
-def spare_shingles(n: int, percent: int = PERCENT) -> int:
+def spare_shingles(n: int, percent: int) -> int:
     """How many of a set's ``n`` shingles a similar set may lack."""
     return n - -(-percent * n // 100)
 
 
+def least_for_pairs(percent: int) -> int:
+    """The number of shingles from which on all classes together hold enough pairs.
+
+    Sets with fewer are indexed by single shingles; so are sets similar to them.
+    """
+    # A similar set has at least percent * n / 100 shingles in common, which must be more than the classes.
+    return 100 * CLASSES // percent + 1
+
+
 def _among(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Which shingles are in the sorted list ``frequent``."""
     if not len(frequent):
@@ -116,7 +122,7 @@ def _among(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """The signatures of a set, at least one of which every similar set shares.
 
     Take shingles in order, rare ones before ``frequent`` ones (sorted), until the prefix
@@ -131,9 +137,10 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCEN
     rare, often = shingles[~common], shingles[common]
     out = [rare[:need]]
     if len(rare) < need:
-        if percent * len(shingles) <= 100 * SMALL:
+        small = least_for_pairs(percent)
+        if percent * len(shingles) <= 100 * small:
             out.append(often[: need - len(rare)])
-        if len(shingles) >= SMALL:
+        if len(shingles) >= small:
             # Mixed again, so that classes and the order within them are independent.
             kind = (_mix(often) % np.uint64(CLASSES)).astype(int)
             classes: list[list[int]] = [[] for _ in range(CLASSES)]
@@ -156,7 +163,7 @@ def sketch(shingles: np.ndarray, size: int = SKETCH) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def _by_text(docs: DataFrame, row, schema: str, columns: list[str]) -> DataFrame:
+def _by_text(docs: DataFrame, words: int, row, schema: str, columns: list[str]) -> DataFrame:
     """``row(id, shingles)`` for every document, whole texts, a bounded number of bytes at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +175,7 @@ def _by_text(docs: DataFrame, row, schema: str, columns: list[str]) -> DataFrame
                 while end < len(ids) and (end == start or size + len(texts[end]) <= GROUP_BYTES):
                     size += len(texts[end])
                     end += 1
-                rows = [row(i, s) for i, s in zip(ids[start:end], shingle_sets(texts[start:end]))]
+                rows = [row(i, s) for i, s in zip(ids[start:end], shingle_sets(texts[start:end], words))]
                 yield pa.RecordBatch.from_arrays([_column(values) for values in zip(*rows)], columns)
                 start = end
 
@@ -186,19 +193,19 @@ def _column(values: tuple) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values).view(np.int64)))
 
 
-def _apart(a: str, b: str) -> Column:
+def _apart(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches prove that two sets are not similar."""
     differ = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH))
-    return (F.least(f"{a}.n", f"{b}.n") * 100 < PERCENT * F.greatest(f"{a}.n", f"{b}.n")) | _too_many(differ, a, b)
+    return (F.least(f"{a}.n", f"{b}.n") * 100 < percent * F.greatest(f"{a}.n", f"{b}.n")) | _too_many(differ, a, b, percent)
 
 
-def _too_many(differ: Column, a: str, b: str) -> Column:
+def _too_many(differ: Column, a: str, b: str, percent: int) -> Column:
     """Whether two sets that differ in at least ``differ`` shingles are not similar."""
     # 100 * shared >= p * union is the same as (100 + p) * different <= (100 - p) * total.
-    return differ * (100 + PERCENT) > (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return differ * (100 + percent) > (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def _verify(pairs: DataFrame, wide: DataFrame, docs: DataFrame) -> DataFrame:
+def _verify(pairs: DataFrame, wide: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough, compared in full.
 
     ``wide`` (doc_id, s) has the wide sketches of long sets; they settle most pairs of long
@@ -207,7 +214,7 @@ def _verify(pairs: DataFrame, wide: DataFrame, docs: DataFrame) -> DataFrame:
     bits = F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     pairs = pairs.distinct().join(wide.toDF("a", "x"), "a", "left").join(wide.toDF("b", "y"), "b", "left")
-    pairs = stage(pairs.where(~F.coalesce(_too_many(differ, "x", "y"), F.lit(False))).select("a", "b"), "candidates")
+    pairs = stage(pairs.where(~F.coalesce(_too_many(differ, "x", "y", percent), F.lit(False))).select("a", "b"), "candidates")
     # Staged ids have a known size, so the planner moves them to the texts if they are few.
     needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
     # Both joins below read the one shuffle that drops repeated ids.
@@ -217,9 +224,9 @@ def _verify(pairs: DataFrame, wide: DataFrame, docs: DataFrame) -> DataFrame:
     def similar(x: pa.Array, y: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(x, y):
-            first, second = shingle_sets([(a.as_py() or "").encode("utf-8", "replace"), (b.as_py() or "").encode("utf-8", "replace")])
+            first, second = shingle_sets([(t.as_py() or "").encode("utf-8", "replace") for t in (a, b)], words)
             shared = len(np.intersect1d(first, second, assume_unique=True))
-            out.append(100 * shared >= PERCENT * (len(first) + len(second) - shared))
+            out.append(100 * shared >= percent * (len(first) + len(second) - shared))
         return pa.array(out, pa.bool_())
 
     return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").where(similar("x", "y")).select("a", "b")
@@ -231,11 +238,11 @@ def _frequent(shingles: DataFrame, total: int) -> np.ndarray:
     return np.sort(np.array([r["shingle"] for r in often.select("shingle").collect()], np.int64).view(np.uint64))
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document in ``docs`` (doc_id, text).
 
-    Two documents are linked when their sets of distinct shingles have a Jaccard similarity
-    of PERCENT hundredths or more; component_id is the smallest doc_id that links reach.  A
+    Two documents are linked when their sets of distinct shingles of ``words`` words have a
+    Jaccard similarity of ``percent`` hundredths or more; component_id is the smallest doc_id that links reach.  A
     null or empty text has no shingles and no links.  A doc_id that repeats is one document
     with the text of any of its rows; rows without a doc_id are left out.
     """
@@ -243,9 +250,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     def first_look(i: int, s: np.ndarray) -> tuple:
         known = hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() if len(s) else None
-        return i, len(s), known, s[: spare_shingles(len(s)) + 1 + SPARE]
+        return i, len(s), known, s[: spare_shingles(len(s), percent) + 1 + SPARE]
 
-    sets = stage(_by_text(docs, first_look, "doc_id long, n long, known string, low array<long>", ["doc_id", "n", "known", "low"]), "sets")
+    sets = stage(_by_text(docs, words, first_look, "doc_id long, n long, known string, low array<long>", ["doc_id", "n", "known", "low"]), "sets")
     nodes = stage(sets.where("n > 0").groupBy("known").agg(F.min("doc_id").alias("node")), "nodes")
     repeats = stage(sets.select("doc_id", "known").join(nodes, "known").where("doc_id != node").select("doc_id"), "repeats")
     total = sets.agg(F.coalesce(F.sum(F.size("low")), F.lit(0))).first()[0]
@@ -253,22 +260,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
     counted = spark.sparkContext.broadcast(often)
 
     def beyond(i: int, s: np.ndarray) -> tuple:
-        need = spare_shingles(len(s)) + 1
+        need = spare_shingles(len(s), percent) + 1
         enough = (~_among(s[: need + SPARE], counted.value)).sum() >= need
         return i, s[:0] if enough else s
 
     # Sets that need shingles beyond those counted so far: count all of theirs.
-    more = _by_text(docs, beyond, "doc_id long, low array<long>", ["doc_id", "low"]).where(F.size("low") > 0)
+    more = _by_text(docs, words, beyond, "doc_id long, low array<long>", ["doc_id", "low"]).where(F.size("low") > 0)
     more = _frequent(more.join(repeats, "doc_id", "left_anti").select(F.explode("low").alias("shingle")), total)
     frequent = spark.sparkContext.broadcast(np.union1d(often, more))
 
     def index(i: int, s: np.ndarray) -> tuple:
         wide = sketch(s, WIDE_SKETCH) if len(s) > LONG else np.empty(0, np.int64)
-        return i, len(s), sketch(s), wide, signatures(s, frequent.value)
+        return i, len(s), sketch(s), wide, signatures(s, frequent.value, percent)
 
     columns = ["doc_id", "n", "sketch", "wide", "signatures"]
     schema = "doc_id long, n long, sketch array<long>, wide array<long>, signatures array<long>"
-    indexed = stage(_by_text(docs, index, schema, columns)
+    indexed = stage(_by_text(docs, words, index, schema, columns)
                     .join(repeats, "doc_id", "left_anti"), "signatures")
     holders = Window.partitionBy("signature")
     shared = stage(
@@ -282,8 +289,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     # First compare each document with one holder of each of its signatures.  The holder with
     # the most signatures has the fewest shingles of its own, so it is close to most others.
     near = shared.where("doc_id != hub").select(F.col("doc_id").alias("b"), F.col("hub").alias("a")).distinct()
-    near = near.join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(~_apart("x", "y")).select("a", "b")
-    links = stage(_verify(near, wide, docs), "first-links")
+    near = near.join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(~_apart("x", "y", percent)).select("a", "b")
+    links = stage(_verify(near, wide, docs, words, percent), "first-links")
     groups = connected_components(links)
 
     # Then compare what shares a signature but is in different groups so far.
@@ -294,8 +301,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     mixed = held.groupBy("signature").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo != hi").select("signature")
     held = stage(held.join(mixed, "signature", "left_semi").join(about, "doc_id").select("signature", "doc_id", "g", "s"), "undecided")
     a, b = held.toDF("signature", "a", "ga", "x"), held.toDF("signature", "b", "gb", "y")
-    more = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & ~_apart("x", "y")).select("a", "b")
-    groups = connected_components(links.unionByName(_verify(more, wide, docs)))
+    more = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & ~_apart("x", "y", percent)).select("a", "b")
+    groups = connected_components(links.unionByName(_verify(more, wide, docs, words, percent)))
 
     labels = nodes.join(groups, "node", "left").select("known", F.coalesce("component", "node").alias("component_id"))
     return sets.dropDuplicates(["doc_id"]).join(labels, "known", "left").select(

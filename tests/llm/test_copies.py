@@ -14,23 +14,24 @@ from matchlake.llm.shingle_join import near_copies
 SCHEMA = "doc_id long, text string, known string, n long"
 
 
-def brute_force(rows):
+def brute_force(rows, size=4, percent=85):
     """(number of shingles, smallest linked id) for each document."""
     sets = {}
     for i, text in rows:
         lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
         words = [w for w in lowered.translate({9: 32, 10: 32, 11: 32, 12: 32, 13: 32}).split(" ") if w]
-        sets[i] = {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+        sets[i] = {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
     group = {i: i for i in sets}
     for a in sorted(sets):
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
     return {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("rule", [(4, 85), (5, 80)])
+def test_near_copies_equal_brute_force(spark, rule):
     rng = random.Random(5)
     bases = [[rng.choice("abcdefgh") + str(rng.randint(0, 30)) for _ in range(n)] for n in (3, 8, 13, 24, 27, 90)]
     rows = [(9001, None), (9002, ""), (9003, " \n"), (9004, "One two"), (9005, "one\ttwo "), (9006, "É a b c"), (9007, "é a b c")]
@@ -42,8 +43,8 @@ def test_near_copies_equal_brute_force(spark):
             words = bases[2] + words
         rows.append((i * 7 % 401, " ".join(words)))
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA).repartition(3)
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(docs).collect()}
-    assert found == brute_force(rows)
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(docs, *rule).collect()}
+    assert found == brute_force(rows, *rule)
 
 
 def test_near_copies_of_an_empty_table(spark):
