@@ -100,6 +100,28 @@ def test_mix_stays_within_one_block_of_every_share(spark):
             assert abs(taken - share * (slot + 1)) < 1
 
 
+def test_mix_keeps_exact_shares_beside_thousands_of_small_sources(spark):
+    small = 12_000
+    docs = spark.range(small + 3000).selectExpr("id as doc_id", f"if(id < {small}, concat('s', id), 'big') as source", "id as weight", "id as turn")
+    weights = {f"s{i}": 1 for i in range(small)} | {"big": small}
+    mixed = mixing.mix_sources(docs, weights, block_rows=1).collect()
+    assert len({r["mix_slot"] for r in mixed}) == len({r["doc_id"] for r in mixed}) == len(mixed) == small + 3000
+    assert all(r["weight"] == r["turn"] == r["doc_id"] for r in mixed)
+    big = sorted(r["mix_slot"] for r in mixed if r["source"] == "big")
+    assert all(2 * i <= slot < 2 * i + 2 for i, slot in enumerate(big))
+
+
+def test_shares_do_not_drift():
+    classes = [(n**0.5, n, 1) for n in (90_000, 50_021, 30_011, 7_001, 7_003)]
+    total, taken = sum(w for w, _, _ in classes), [0] * len(classes)
+    for i, turn, slot in mixing.schedule(classes):
+        assert turn == taken[i]
+        taken[i] += 1
+        assert all(abs(n - w / total * (slot + 1)) < 1 for n, (w, _, _) in zip(taken, classes))
+        if taken[i] == classes[i][1]:
+            break
+
+
 def test_mix_of_an_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string")).collect() == []
 
