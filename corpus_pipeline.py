@@ -41,9 +41,13 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), queries.vocabulary_path())
-    return encoded.select("doc_id", "source", "token_ids")
+    """Token ids of every document; sorting by (mix_file, mix_row) gives the order of the mix.
+
+    Spark reads large files first, so the place in the mixed files is kept in these columns.
+    """
+    place = [F.col("_metadata.file_name").alias("mix_file"), F.col("_metadata.row_index").alias("mix_row")]
+    encoded = bpe.encode(docs.select("doc_id", "source", "text", *place), queries.vocabulary_path())
+    return encoded.select("doc_id", "source", "mix_file", "mix_row", "token_ids")
 
 
 STAGES = [

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -16,3 +22,16 @@ def test_a_copy_with_a_fifth_of_new_text_is_dropped(spark, tmp_path):
     assert sorted(r["doc_id"] for r in left.collect()) == [0, 2]
     docs = spark.createDataFrame([(0, text, "en", "a"), (1, other, "en", "a")], SCHEMA)
     assert corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).count() == 2
+
+
+def test_encoded_documents_keep_the_order_of_the_mix(spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    # Later files are larger, so they are read first.
+    for part in range(4):
+        texts = pa.array(["word " * 10**part] * 3)
+        table = pa.table({"doc_id": [9 - 3 * part + i for i in range(3)], "source": ["a"] * 3, "text": texts})
+        pq.write_table(table, tmp_path / f"part-0000{part}.parquet", compression="none", use_dictionary=False)
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path)), str(tmp_path))
+    found = [r["doc_id"] for r in encoded.orderBy("mix_file", "mix_row").collect()]
+    assert found == [9, 10, 11, 6, 7, 8, 3, 4, 5, 0, 1, 2]
