@@ -8,7 +8,7 @@ read.  Only the remaining digests, none of them frequent, are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.staging import stage
@@ -18,6 +18,10 @@ from matchlake.functions.staging import stage
 SUPPORT = 0.001
 
 
+def _digest() -> Column:
+    return F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
+
+
 def mark_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -29,7 +33,7 @@ def mark_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     digests = stage(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
-            F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256).alias("text_sha256"),
+            _digest().alias("text_sha256"),
         ),
         "digests",
     )
@@ -56,6 +60,18 @@ def mark_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
-    """``docs`` without the rows whose text another, later document repeats."""
-    dropped = mark_copies(docs, support).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of ``docs`` for each text, of the document with the largest doc_id.
+
+    Rows are told apart by doc_id and text, so a doc_id may repeat or be missing.
+    """
+    marks = mark_copies(docs, support).select("doc_id", "text_sha256", "kept")
+    # Rows that repeat both the doc_id and the text that stay; of these any one is kept.
+    again = stage(marks.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").drop("count"), "repeated-rows")
+    gone = marks.where(~F.col("kept")).select("doc_id", "text_sha256").unionByName(again)
+    rows = docs.withColumn("text_sha256", _digest())
+
+    def same(other: DataFrame) -> Column:
+        return (rows["text_sha256"] == other["text_sha256"]) & rows["doc_id"].eqNullSafe(other["doc_id"])
+
+    once = rows.join(again, same(again), "left_semi").dropDuplicates(["text_sha256"])
+    return rows.join(gone, same(gone), "left_anti").unionByName(once).select(docs.columns)

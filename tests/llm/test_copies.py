@@ -72,5 +72,12 @@ def test_exact_copies(spark, support):
     assert left.columns == docs.columns and left.count() == len({t or "" for t in texts})
 
 
+def test_one_row_of_each_text_stays_with_repeated_and_missing_ids(spark):
+    rows = [(1, "copy"), (2, "copy"), (1, "own"), (3, "twice"), (3, "twice"), (None, "copy"), (None, "lost"), (None, "lost"), (None, "other")]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+    left = [(r["doc_id"], r["text"]) for r in drop_copies(docs).collect()]
+    assert sorted(left, key=lambda r: r[1]) == [(2, "copy"), (None, "lost"), (None, "other"), (1, "own"), (3, "twice")]
+
+
 def test_exact_copies_of_an_empty_table(spark):
     assert mark_copies(spark.createDataFrame([], SCHEMA)).collect() == []
