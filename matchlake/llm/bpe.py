@@ -1,8 +1,8 @@
 """Exact byte-pair encoding by dynamic programming over prefixes, and its decoding.
 
 For every prefix of a word exactly one token can come last in the prefix's encoding.
-The candidates are the vocabulary entries that end there, found by one pass of a
-suffix automaton; the right one is the candidate that starts the word or may follow
+The candidates are the vocabulary entries that end there, found by one pass of an
+Aho-Corasick automaton; the right one is the candidate that starts the word or may follow
 the last token of the prefix before it.  Two tokens may stand side by side when no
 merge would ever join them across their boundary.  Following the stored last tokens
 backwards gives the encoding without replaying any merges.
@@ -58,7 +58,7 @@ class WordBpe:
             pair = self.vocab[left], self.vocab[right]
             self.merges[pair] = rank
             self.parts[self.vocab[left + right]] = (*pair, rank)
-        # The suffix automaton: each state is the longest ending of the text so far that
+        # The Aho-Corasick automaton: each state is the longest ending of the text so far that
         # starts a token; ``endings`` lists the tokens that end there, longest first.
         self.steps: list[dict[str, int]] = [{}]
         self.endings: list[tuple] = [()]
