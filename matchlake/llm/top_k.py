@@ -51,6 +51,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     vector with very many copies costs no more than others.
     """
     vectors = vectors.select("vec_id", "components").where("vec_id is not null and size(components) > 0")
+    # A repeated row would take the place of another id among the copies.
+    vectors = vectors.dropDuplicates(["vec_id", "components"])
     copies = Window.partitionBy("components").orderBy("vec_id")
     vectors = stage(vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     queries = stage(

@@ -28,6 +28,13 @@ def test_top_k_equals_brute_force(spark):
             assert sorted(found[q]) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
 
 
+def test_repeated_rows_leave_room_for_other_ids_with_the_same_vector(spark):
+    rows = [(1, [2, 3])] * 6 + [(i, [2, 3]) for i in range(2, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, components array<long>")
+    found = top_k.top_k(vectors, vectors.where("vec_id = 1")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [2, 3, 4, 5, 6]
+
+
 def test_top_k_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, components array<long>")
     assert top_k.top_k(empty, empty).collect() == []
