@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.staging import scratch_folder
-from matchlake.llm import bpe, exact_dedup, language, mixing, pii, shingle_join, token_counts, top_k, toxicity, warc
+from matchlake.llm import (
+    bpe, exact_dedup, language, mixing, phrases, pii, shingle_join, simhash, source_audit, token_counts, top_k, toxicity, warc,
+)
 
 #: The vocabulary file used for encoding, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -120,3 +122,18 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in an even mix of the sources."""
     return mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "source"))
+
+
+def fingerprint_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and the group of near copies that fingerprints give."""
+    return simhash.near_copies(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of its language's other sources, and which stand out."""
+    return source_audit.source_differences(_table(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(_table(spark, folder, "documents"))
