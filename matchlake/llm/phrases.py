@@ -184,6 +184,8 @@ def _phrase_counter(table):
 
     def rows(found: dict[tuple[str, int], Counter]) -> Iterator[pa.RecordBatch]:
         for (lang, length), phrases in found.items():
+            if not phrases:
+                continue
             # Chunk marks and repeated blanks between words become one space.
             texts = [b" ".join(phrase.split()) for phrase in phrases] if length > 1 else list(phrases)
             yield pa.RecordBatch.from_arrays([

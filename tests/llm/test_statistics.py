@@ -95,6 +95,8 @@ def test_phrases_equal_plain_counting(spark, monkeypatch):
         found = phrases.collocations(frame, least=6, top=top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect()
         assert sorted(map(tuple, found)) == plain_phrases(docs, 6, top)
     assert phrases.collocations(frame.limit(0)).count() == 0
+    # Here only words are frequent.
+    assert phrases.collocations(frame, least=10**6).count() == 0
 
 
 def test_chunks_hold_every_phrase_once():
