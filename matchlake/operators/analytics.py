@@ -26,8 +26,11 @@ def _points(own: Column, other: Column) -> Column:
     )
 
 
-def side_rows(matches: DataFrame) -> DataFrame:
-    """Each match read once and unpivoted into a home row and an away row per team."""
+def side_rows(matches: DataFrame, *keep: str) -> DataFrame:
+    """Each match read once and unpivoted into a home row and an away row per team.
+
+    ``keep`` names further match columns to carry along.
+    """
     sides = F.array(
         F.struct(
             F.lit("home").alias("side"),
@@ -43,7 +46,7 @@ def side_rows(matches: DataFrame) -> DataFrame:
         ),
     )
     return (
-        matches.select("season", F.inline(sides))
+        matches.select("season", *keep, F.inline(sides))
         .withColumn("pts", _points(F.col("gf"), F.col("ga")))
     )
 

@@ -7,7 +7,7 @@ gives the same table, and redelivered messages change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.rules import EMBEDDING_DIM
@@ -15,9 +15,22 @@ from matchlake.rules import EMBEDDING_DIM
 FIXTURE_VALUES = ("kickoff", "home_team", "away_team", "home_score", "away_score", "status", "raw_json")
 
 
+def whole_json(feed: DataFrame, column: str) -> Column:
+    """Whether a text is one complete JSON value with nothing but white space around it.
+
+    Spark's parser stops after the first value, whatever follows.  So the text is put into an
+    array before its own digest, which only comes second if the text is one whole value.
+    """
+    # JSON allows an object to repeat a key; the last value counts.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    digest = F.sha1(F.col(column).cast("binary"))
+    array = F.try_parse_json(F.concat(F.lit("["), column, F.lit(',"'), digest, F.lit('"]')))
+    return F.coalesce(F.try_variant_get(array, "$[1]", "string") == digest, F.lit(False))
+
+
 def fixture_snapshots(feed: DataFrame) -> DataFrame:
-    """Snapshots with a ``valid`` flag: the payload parses as JSON."""
-    return feed.withColumn("valid", F.try_parse_json("raw_json").isNotNull())
+    """Snapshots with a ``valid`` flag: the payload is one complete JSON value."""
+    return feed.withColumn("valid", whole_json(feed, "raw_json"))
 
 
 def fixture_rejects(feed: DataFrame) -> DataFrame:
@@ -55,7 +68,7 @@ def article_checks(feed: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """News rows with the reason they cannot be stored, null when valid."""
     return feed.withColumn(
         "reason",
-        F.when(F.try_parse_json("content_json").isNull(), "invalid_json")
+        F.when(~whole_json(feed, "content_json"), "invalid_json")
         .when(F.col("embedding").isNull(), "missing_embedding")
         .when(F.size("embedding") != dim, "wrong_length"),
     )
@@ -65,14 +78,14 @@ def new_articles(feed: DataFrame, stored: DataFrame | None, load_time, dim: int
     """Articles for urls not stored yet, one per url.
 
     Per url the valid row with the latest publication (null counts as earliest),
-    ties to the greatest title, wins.  A missing publication time becomes the
+    ties to the greatest title and then content, wins.  A missing publication time becomes the
     load's start time ``load_time`` (one value per run).  ``id`` hashes the url;
     the caller checks it for collisions.
     """
     valid = article_checks(feed, dim).where(F.col("reason").isNull())
     best = valid.groupBy("url").agg(
         F.max_by(F.struct("title", "published_date", "content_json", "embedding"),
-                 F.struct("published_date", "title")).alias("a")
+                 F.struct("published_date", "title", "content_json", "embedding")).alias("a")
     )
     if stored is not None:
         best = best.join(stored.select("url"), "url", "left_anti")

@@ -12,13 +12,17 @@ values derived from the data itself, so every job scales with its input.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import literal
-from matchlake.operators import analytics, diagnostics, documents, load, quality
+from matchlake.functions.staging import stage
+from matchlake.operators import (
+    analytics, diagnostics, documents, forecast, form, gaps, league, load, names, players, quality, search,
+)
 from matchlake.operators.clean import canonical_lookup
 from matchlake.operators.clean import canonicalize_teams as _canonicalize
 from matchlake.operators.clean import clean_lineup_feed as _clean_lineups
@@ -26,14 +30,17 @@ from matchlake.operators.clean import clean_player_feed as _clean_players
 from matchlake.operators.clean import collapse_games as _collapse
 from matchlake.plans import ingest
 from matchlake.plans.side_feeds import store_articles, store_fixtures
-from matchlake.rules import EMBEDDING_DIM
+from matchlake.rules import EMBEDDING_DIM, FORM_MATCHES
 from matchlake.sources import feeds as src
 from matchlake.sources.warehouse import Tables, Warehouse, register_views
 from matchlake.streaming.feeds import start_feed_stream
 from matchlake.streaming.fixtures import read_fixtures, start_fixture_stream
+from matchlake.streaming.standings import read_standings, start_standings_stream
 
 DEFAULT_SEASON = "2023"
 
+log = logging.getLogger(__name__)
+
 
 def _feeds(spark: SparkSession, root: str, seasons: Sequence[str] = ()) -> src.Feeds:
     return src.load_feeds(spark, root, seasons)
@@ -311,6 +318,71 @@ def analytics_report(spark: SparkSession, root: str) -> DataFrame:
     return analytics.report(_tables(spark, root))
 
 
+def standings_by_match_day(spark: SparkSession, root: str) -> DataFrame:
+    return league.standings_by_match_day(_tables(spark, root).matches)
+
+
+def head_to_head_standings(spark: SparkSession, root: str) -> DataFrame:
+    return league.head_to_head_standings(_tables(spark, root).matches)
+
+
+def formation_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    f = _feeds(spark, root)
+    t = ingest.first_load(f)
+    return form.formation_outcomes(t.matches, t.lineups, f.aliases)
+
+
+# --- players and forecasts ---------------------------------------------------
+
+def link_players(spark: SparkSession, root: str) -> DataFrame:
+    """Both providers' data on every player of every match."""
+    f = _feeds(spark, root)
+    return _linked_players(f, ingest.first_load(f).matches)
+
+
+def _linked_players(f: src.Feeds, matches: DataFrame) -> DataFrame:
+    links = load.lineup_links(f.lineup, matches, f.aliases, f.overrides)
+    return players.link_players(f.player, _collapse(f.match), matches, f.aliases, links)
+
+
+def pre_match_form(spark: SparkSession, root: str, n: int = FORM_MATCHES) -> DataFrame:
+    f = _feeds(spark, root)
+    return form.pre_match_form(ingest.first_load(f).matches, f.aliases, n)
+
+
+def predict_match_outcomes(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
+    """Chances of every match of a season; the log tells how they compare with a constant forecast."""
+    f = _feeds(spark, root)
+    matches = stage(ingest.first_load(f).matches, "matches")
+    chances = stage(forecast.predict_outcomes(matches, f.aliases, _linked_players(f, matches), season), "forecast")
+    for row in forecast.forecast_losses(chances, matches).collect():
+        log.info("season %s: mean loss %s, constant forecast %s", row["season"], row["forecast_loss"], row["constant_loss"])
+    return chances
+
+
+def forecast_losses(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
+    """How far a season's forecast was off, beside a constant forecast."""
+    return forecast.forecast_losses(predict_match_outcomes(spark, root, season), _tables(spark, root).matches)
+
+
+# --- what is missing ---------------------------------------------------------
+
+def coverage_gaps(spark: SparkSession, root: str, seasons: Sequence[str] = ()) -> DataFrame:
+    f = _feeds(spark, root)
+    return gaps.coverage_gaps(ingest.first_load(f, seasons), f.aliases)
+
+
+def reconcile_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    f = _feeds(spark, root)
+    fixtures = documents.latest_fixtures(src.read_fixture_feed(spark, _path(root, "fixtures")))
+    return gaps.reconcile_fixtures(fixtures, ingest.first_load(f).matches, f.aliases)
+
+
+def suggest_team_aliases(spark: SparkSession, root: str) -> DataFrame:
+    f = _feeds(spark, root)
+    return names.suggest_team_aliases(f.lineup, ingest.first_load(f).matches, f.aliases)
+
+
 # --- loading into a warehouse ------------------------------------------------
 
 def _scratch(spark: SparkSession, name: str) -> str:
@@ -373,6 +445,13 @@ def stream_ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, wh).row_counts()
 
 
+def stream_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live league table over the landed match feed until it is consumed."""
+    store = _scratch(spark, "live-standings")
+    start_standings_stream(spark, src.stream_path(root, src.FEED_FILES["match"]), store, f"{store}/_stream_checkpoint").awaitTermination()
+    return read_standings(spark, store)
+
+
 # --- side feeds ------------------------------------------------------------
 
 def load_fixtures(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +474,12 @@ def load_articles(spark: SparkSession, root: str, dim: int = 1536) -> DataFrame:
     return store_articles(spark, feed, _scratch(spark, "articles"), dim)
 
 
+def search_articles(spark: SparkSession, root: str, url: str | None = None, k: int = 10) -> DataFrame:
+    """The articles closest in meaning to the one at ``url``, by default the first stored one."""
+    articles = load_articles(spark, root)
+    return search.search_articles(articles, url or articles.agg(F.min("url")).first()[0] or "", k)
+
+
 def fixture_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Each snapshot set aside for invalid JSON, once."""
     feed = src.read_fixture_feed(spark, _path(root, "fixtures"))

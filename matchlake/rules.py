@@ -40,3 +40,9 @@ EMBEDDING_DIM = 1536
 
 # Row bound under which a rule table (aliases, overrides) is broadcast to joins.
 MAX_BROADCAST_ROWS = 1_000_000
+
+# The provider's name for players it could not identify; compared like any name.
+UNKNOWN_PLAYER = "Unknown Player"
+
+# Earlier matches that a team's form covers.
+FORM_MATCHES = 5
