@@ -75,7 +75,10 @@ def write_archives(pages: DataFrame, folder: str, shards: int | None = None, rol
     borders = _borders(spark, pages, shards)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
-    firsts = rows.groupBy("sha1").agg(F.min("page_id").alias("first"))
+    # Which pages repeat another is settled from ids and digests alone.
+    keys = rows.select("page_id", "sha1").distinct()
+    firsts = keys.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
+    revisits = keys.join(firsts, "sha1").where(~F.col("page_id").eqNullSafe(F.col("first"))).select("page_id", "sha1", "first")
 
     @F.arrow_udf("int")
     def shard_of(ids: pa.Array) -> pa.Array:
@@ -95,8 +98,13 @@ def write_archives(pages: DataFrame, folder: str, shards: int | None = None, rol
             if out:
                 out.close()
 
+        repeated, first = None, None
         for batch in batches:
             for row in batch.to_pylist():
+                page = row["page_id"], row["sha1"]
+                if row["payload"] is None:
+                    repeated, first = page, row["first"]
+                    continue
                 if out is None or row["shard"] != shard or done[-1]["bytes"] >= roll_bytes:
                     close()
                     number = number + 1 if row["shard"] == shard else 0
@@ -105,7 +113,8 @@ def write_archives(pages: DataFrame, folder: str, shards: int | None = None, rol
                     done.append({"file": name, "temporary": f"{name}.{attempt}.tmp", "records": 0, "bytes": 0})
                     out = store.open_output_stream(f"{root}/{done[-1]['temporary']}", compression=None)
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-                data = packer.compress(record(row["page_id"], row["url"], row["payload"], row["size"], row["sha1"], row["first"], date)) + packer.flush()
+                stored = None if page == repeated else row["payload"]
+                data = packer.compress(record(row["page_id"], row["url"], stored, len(row["payload"]), row["sha1"], first, date)) + packer.flush()
                 out.write(data)
                 done[-1]["records"] += 1
                 done[-1]["bytes"] += len(data)
@@ -121,14 +130,13 @@ def write_archives(pages: DataFrame, folder: str, shards: int | None = None, rol
                     store.move(f"{root}/{row['temporary']}", f"{root}/{row['file']}")
             yield batch
 
-    revisit = ~F.col("page_id").eqNullSafe(F.col("first"))
+    # A row without a payload comes just before the page that it marks as a repetition, so
+    # payloads move once, to their shard.
     sorted_rows = (
-        rows.join(firsts, "sha1")
-        .select(
-            "page_id", "url", F.when(~revisit, F.col("payload")).alias("payload"),
-            F.octet_length("payload").alias("size"), "sha1", "first", shard_of("page_id").alias("shard"),
-        )
-        .repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id")
+        rows.withColumn("first", F.lit(None).cast("long"))
+        .unionByName(revisits.withColumns({"url": F.lit(None).cast("string"), "payload": F.lit(None).cast("binary")}))
+        .withColumn("shard", shard_of("page_id"))
+        .repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "sha1", F.col("payload").isNotNull(), "url")
     )
     manifest = stage(sorted_rows.mapInArrow(write, MANIFEST), "warc-manifest")
     return stage(manifest.repartition(shards, "file").mapInArrow(publish, MANIFEST), "warc-published").drop("temporary")
