@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import starter_flag
 from matchlake.functions.frames import literal
+from matchlake.operators.analytics import sample_rows
 from matchlake.operators.clean import (
     GAME_VALUES,
     _game_value,
@@ -80,12 +81,8 @@ def team_starters(lineup_feed: DataFrame, aliases: DataFrame, season: str, team:
     rows = with_canonical(
         lineup_feed.where(F.col("season") == season), "team", canonical_lookup(aliases), "canonical_team"
     )
-    return (
-        rows.where((F.col("canonical_team") == team) & starter_flag("position", SUBSTITUTE))
-        .orderBy("src_row")
-        .limit(n)
-        .select("src_row", "game", "player", "position")
-    )
+    starters = rows.where((F.col("canonical_team") == team) & starter_flag("position", SUBSTITUTE))
+    return sample_rows(starters, ["src_row"], n).select("src_row", "game", "player", "position")
 
 
 def match_sheet(
@@ -117,9 +114,7 @@ def match_sheet(
         ).alias("detail"),
     )
     players = (
-        player_feed.where((F.col("season") == season) & (F.col("game_id") == game_id))
-        .orderBy("src_row")
-        .limit(n)
+        sample_rows(player_feed.where((F.col("season") == season) & (F.col("game_id") == game_id)), ["src_row"], n)
         .select(
             F.lit("player").alias("section"), "src_row", "team", F.col("player_name").alias("player"),
             F.concat(F.lit("minutes "), F.coalesce("minutes", F.lit("")), F.lit(" goals "),
@@ -127,9 +122,7 @@ def match_sheet(
         )
     )
     lineups = (
-        lineup_links.where(F.col("match_id") == F.lit(match_id))
-        .orderBy("src_row")
-        .limit(n)
+        sample_rows(lineup_links.where(F.col("match_id") == F.lit(match_id)), ["src_row"], n)
         .select(
             F.lit("lineup").alias("section"), "src_row", F.col("canonical_team").alias("team"), "player_name",
             F.concat(F.lit("position "), F.coalesce("position", F.lit("")), F.lit(" fouls "),

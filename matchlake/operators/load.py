@@ -75,11 +75,6 @@ def new_matches(collapsed: DataFrame, stored: DataFrame | None) -> DataFrame:
     return rows.select(*MATCHES.fieldNames())
 
 
-def insert_matches(collapsed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The matches table after a load: stored rows unchanged plus rows for new keys."""
-    return stored.select(*MATCHES.fieldNames()).unionByName(new_matches(collapsed, stored))
-
-
 def id_collisions(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Ids shared by two different natural keys among new rows or between new and stored rows."""
     keys = new.select("id", *NATURAL_KEY).unionByName(
@@ -182,8 +177,8 @@ def player_stats_rows(
 ) -> DataFrame:
     """New player_stats rows: every row of a valid game, except for stored (match, team) pairs.
 
-    Repeated deliveries each give a row, as the loader stores them.  ``id`` hashes
-    the feed row and its match, so it is the same in every run.
+    Repeated deliveries each give a row, as the loader stores them.  ``id`` is the feed row's
+    own number, since a row links to one match: it never collides and is the same in every run.
     """
     games = resolve_games(collapsed, matches, aliases).select("season", "game_id", "match_id")
     rows = clean_player_feed(player_feed.where(F.col("game_id").isNotNull()))
@@ -195,7 +190,7 @@ def player_stats_rows(
             ~F.coalesce(F.array_contains("stored_teams", F.col("team")), F.lit(False))
         )
     return linked.select(
-        child_id("player_stats", "src_row", "match_id").alias("id"),
+        F.col("src_row").alias("id"),
         *[c for c in PLAYER_STATS.fieldNames() if c != "id"],
     )
 
@@ -325,8 +320,7 @@ def unlinked_lineups(
     'no_label' when the label is null; 'no_team' when the canonical team plays no
     stored match of the season; else 'no_date'.
     """
-    links = lineup_links(lineup_feed, matches, aliases, overrides).select("src_row").distinct()
-    rows = lineup_rows(lineup_feed, aliases).join(links, "src_row", "left_anti")
+    rows = lineup_links(lineup_feed, matches, aliases, overrides, keep_unlinked=True).where(F.col("match_id").isNull())
     teams = (
         match_sides(matches, aliases, overrides)
         .select("season", F.col("side_team").alias("canonical_team"))

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from matchlake.functions.frames import literal_rows
-from matchlake.operators.analytics import standings_all_seasons
+from matchlake.operators.analytics import ordered, standings_all_seasons
 from matchlake.rules import EXPECTED_MATCHES_PER_SEASON
 from matchlake.sources.feeds import for_seasons
-from matchlake.sources.warehouse import Tables
+from matchlake.sources.warehouse import CHILD_TABLES, Tables
 
 SOURCES = ("matches", "player_stats", "lineups")
 SEASONS = StructType([StructField("season", StringType())])
@@ -343,52 +343,47 @@ def ghost_ids(tables: Tables) -> DataFrame:
 def matches_without(tables: Tables, season: str, child: str) -> DataFrame:
     """A season's stored matches with no row in ``child``, ordered by date then home team."""
     t = tables.for_seasons([season])
-    return (
+    missing = (
         t.matches.join(
             _child_ids(t.get(child)).withColumnRenamed("match_id", "id"), ["season", "id"], "left_anti"
         )
         .select("id", "date", "home_team", "away_team")
-        .orderBy("date", "home_team", "away_team")
     )
+    return ordered(missing, ["date", "home_team", "away_team"])
 
 
 def check_constraints(tables: Tables) -> DataFrame:
-    """Violations of the keys, uniqueness, not-null, length and reference rules per table."""
-    spark = tables.matches.sparkSession
+    """Violations of the keys, uniqueness, not-null, length and reference rules per table.
 
-    def repeated(df: DataFrame, cols: list[str]) -> DataFrame:
-        return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("v")
-        )
+    A child table is read once: each row looks up its match, then one grouping by id settles
+    all three rules.
+    """
 
-    def nulls(df: DataFrame, cols: list[str]) -> DataFrame:
-        cond = F.lit(False)
-        for c in cols:
-            cond = cond | F.col(c).isNull()
-        return df.agg(F.count_if(cond).cast("bigint").alias("v"))
-
-    def rule(table: str, name: str, v: DataFrame) -> DataFrame:
-        return v.select(F.lit(table).alias("table_name"), F.lit(name).alias("rule"), F.col("v").alias("violations"))
-
-    m = tables.matches
-    ids = m.select(F.col("id").alias("match_id"))
-    parts = [
-        rule("matches", "pk_id", repeated(m.where(F.col("id").isNotNull()), ["id"])),
-        rule("matches", "unique_key", repeated(m, ["season", "date", "home_team", "away_team"])),
-        rule("matches", "not_null", nulls(m, ["id", "season", "date", "home_team", "away_team"])),
-        rule("matches", "season_length", m.agg(F.count_if(F.length("season") > 10).cast("bigint").alias("v"))),
-    ]
-    for name in ("player_stats", "lineups"):
-        t = tables.get(name)
-        fk = t.where(F.col("match_id").isNotNull()).select("match_id").join(ids, "match_id", "left_anti")
-        parts += [
-            rule(name, "pk_id", repeated(t.where(F.col("id").isNotNull()), ["id"])),
-            rule(name, "not_null", nulls(t, ["id", "season", "team", "player_name"])),
-            rule(name, "fk_match", fk.agg(F.count(F.lit(1)).cast("bigint").alias("v"))),
-        ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    def any_null(*columns: str) -> Column:
+        return F.greatest(*[F.col(c).isNull() for c in columns])
+
+    def totals(groups: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+        summed = groups.agg(*[F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias(name) for name, v in rules.items()])
+        rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("violations")) for name in rules])
+        return summed.select(F.lit(table).alias("table_name"), F.inline(rows))
+
+    count, repeated = F.count(F.lit(1)).alias("n"), F.when(F.col("n") > 1, F.col("n"))
+    key = ["season", "date", "home_team", "away_team"]
+    keys = tables.matches.groupBy(*key).agg(count, F.count_if(any_null("id", *key)).alias("nulls"))
+    long_season = F.when(F.length("season") > 10, F.col("n"))
+    ids = tables.matches.where("id is not null").groupBy("id").agg(count)
+    out = totals(keys, "matches", {"unique_key": repeated, "not_null": F.col("nulls"), "season_length": long_season})
+    out = out.unionByName(totals(ids, "matches", {"pk_id": repeated}))
+    for name in CHILD_TABLES:
+        # Rows without a match, which are legal, are spread over the join by their own id.
+        rows = tables.get(name).select(
+            "id", "match_id", F.coalesce("match_id", "id").alias("of"), any_null("id", "season", "team", "player_name").alias("null")
+        )
+        known = rows.join(ids.select(F.col("id").alias("of"), F.lit(True).alias("known")), "of", "left")
+        ghost = F.col("match_id").isNotNull() & F.col("known").isNull()
+        groups = known.groupBy("id").agg(count, F.count_if("null").alias("nulls"), F.count_if(ghost).alias("ghosts"))
+        rules = {"pk_id": F.when(F.col("id").isNotNull(), repeated), "not_null": F.col("nulls"), "fk_match": F.col("ghosts")}
+        out = out.unionByName(totals(groups, name, rules))
     return out
 
 

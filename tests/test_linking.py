@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from matchlake import schemas
-from matchlake.operators import documents, forecast, gaps, names, players, search
+from matchlake.operators import diagnostics, documents, forecast, gaps, names, players, quality, search
 from matchlake.operators.clean import collapse_games
 from matchlake.operators.load import lineup_links, match_candidates
 from matchlake.sources.warehouse import Tables
@@ -158,3 +158,35 @@ def test_only_one_whole_json_value_is_valid(spark):
     assert documents.fixture_rejects(fixtures).count() == len(bad)
     news = frame(spark, schemas.NEWS_FEED, [{"url": str(i), "title": "t", "content_json": t, "embedding": [1.0]} for i, t in enumerate(good + bad)])
     assert {r.url for r in documents.new_articles(news, None, KICKOFF, 1).select("url", "content_json").collect()} == {str(i) for i in range(len(good))}
+
+
+def test_constraints_count_every_violation(spark):
+    key = ("2020", date(2020, 8, 1), "A", "B")
+    stored = [(1, *key), (2, *key), (2, "2020", date(2020, 8, 2), "A", "B"), (None, "2020", None, "C", "D"), (5, "a long season", date(2020, 8, 1), "E", "F")]
+    stats = [(1, 1, "2020", "A", "x"), (1, 9, "2020", "A", "x"), (3, None, "2020", None, "x"), (None, 2, "2020", "A", "x"), (None, 2, "2020", "A", "x")]
+    match_schema = "id long, season string, date date, home_team string, away_team string"
+    child = "id long, match_id long, season string, team string, player_name string"
+    tables = Tables(spark.createDataFrame(stored, match_schema), spark.createDataFrame(stats, child), spark.createDataFrame([], child))
+    found = {(r.table_name, r.rule): r.violations for r in quality.check_constraints(tables).collect()}
+    assert found == {
+        ("matches", "pk_id"): 2, ("matches", "unique_key"): 2, ("matches", "not_null"): 1, ("matches", "season_length"): 1,
+        ("player_stats", "pk_id"): 2, ("player_stats", "not_null"): 3, ("player_stats", "fk_match"): 1,
+        ("lineups", "pk_id"): 0, ("lineups", "not_null"): 0, ("lineups", "fk_match"): 0,
+    }
+
+
+def test_match_sheet_shows_one_game(spark):
+    feed = frame(spark, schemas.MATCH_FEED, [game(1, "A", "B", goals=(2, 1)), game(2, "C", "D")])
+    aliases, overrides = spark.createDataFrame([], schemas.TEAM_ALIASES), spark.createDataFrame([], schemas.DATE_OVERRIDES)
+    stats = [{"src_row": i, "season": "2020", "game_id": 1 + i % 2, "team": "A", "player_name": f"p{i}", "minutes": "90", "goals": "1", "xg": 0.5} for i in range(8)]
+    squad = [{"src_row": i, "season": "2020", "game": "2020-08-01 x", "team": "ABCD"[i % 4], "player": f"l{i}", "position": "Forward"} for i in range(20)]
+    stored = match_candidates(collapse_games(feed))
+    links = lineup_links(frame(spark, schemas.LINEUP_FEED, squad), stored, aliases, overrides)
+    match = stored.where("home_team = 'A'").first().id
+    rows = diagnostics.match_sheet(feed, frame(spark, schemas.PLAYER_FEED, stats), links, "2020", 1, match, 3).collect()
+    assert [(r.section, r.src_row, r.player) for r in rows] == [
+        ("match", None, None), ("player", 0, "p0"), ("player", 2, "p2"), ("player", 4, "p4"),
+        ("lineup", 0, "l0"), ("lineup", 1, "l1"), ("lineup", 4, "l4"),
+    ]
+    assert rows[0].team == "A v B" and rows[0].detail == "2020-08-01 20:00 2-1 xg 1.0-1.0"
+    assert rows[1].detail == "minutes 90 goals 1 xg 0.5" and rows[4].detail == "position Forward fouls 0"
