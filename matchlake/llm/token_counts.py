@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.staging import stage
-from matchlake.llm.bpe import encode
+from matchlake.llm.bpe import count_tokens
 
 #: Lengths that share one partial sum.
 SPAN = 1024
@@ -21,8 +21,8 @@ SPAN = 1024
 def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(n_tokens, documents): how many documents encode to each length; null text has length 0."""
     return stage(
-        encode(docs.select("text"), tokenizer_path)
-        .groupBy(F.size("token_ids").cast("long").alias("n_tokens")).agg(F.count(F.lit(1)).alias("documents")),
+        docs.select(count_tokens(docs, tokenizer_path).cast("long").alias("n_tokens"))
+        .groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")),
         "token-lengths",
     )
 
