@@ -5,10 +5,15 @@ every position a probability for each language; a document's probabilities are t
 over all its positions.  It is trained in numpy by backpropagation through time on a
 bounded sample of labelled windows.  Gates use piecewise-linear activations, which cost a
 fraction of exponentials and learn this task as well.
+
+On request the network also learns what none of the languages looks like, from the same
+windows with their letters exchanged at random.
 """
 
 from __future__ import annotations
 
+import random
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +33,15 @@ CHUNK = 2048
 #: A byte that UTF-8 never uses fills up the last window.
 PAD = 255
 UNDETERMINED = "und"
+#: Letters of texts read at a time, if there is more than one text; bounds the memory as well.
+GROUP_LETTERS = 1_000_000
+#: A text is in none of the languages if more than this share of it seems to be.  Texts in
+#: learned languages stay below half of it.
+MOST_OTHER = 0.2
+#: Letters that a made-up language may use besides a to z.
+ACCENTED = [chr(i) for i in range(0xE0, 0x180)]
+#: Share of the made-up languages that use another script.
+OTHER_SCRIPTS = 0.25
 
 
 @dataclass
@@ -135,8 +149,11 @@ class ByteNetwork:
                 s += 0.01 * (g * g - s)
                 w -= rate * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
 
-    def predict(self, texts: list[str]) -> np.ndarray:
+    def predict(self, texts: Sequence[str]) -> np.ndarray:
         """(texts, k): mean probabilities over all bytes of each text; empty texts get zeros."""
+        return np.concatenate([np.zeros((0, len(self.languages))), *map(self._pooled, _groups(texts))])
+
+    def _pooled(self, texts: list[str]) -> np.ndarray:
         data = [as_bytes(text) for text in texts]
         windows = np.frombuffer(b"".join(data), np.uint8).reshape(-1, WINDOW)
         sums = np.empty((len(windows) + 1, len(self.languages)))
@@ -153,21 +170,47 @@ class ByteNetwork:
         return pooled / np.maximum(pooled.sum(1, keepdims=True), 1e-12)
 
 
+def _groups(texts: Sequence[str]) -> Iterator[list[str]]:
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > GROUP_LETTERS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
+def exchange_letters(text: str, rng: random.Random) -> str:
+    """``text`` as if it were in a made-up language: each letter stands for another one."""
+    own = sorted({c for c in text.lower() if c.isalpha()})
+    if rng.random() < OTHER_SCRIPTS:
+        first = rng.randrange(0x180, rng.choice([0x3000, 0xD000]))
+        new = [chr(first + rng.randrange(40)) for _ in own]
+    else:
+        letters = [*map(chr, range(ord("a"), ord("z") + 1)), *rng.sample(ACCENTED, 6)]
+        new = rng.sample(letters, len(letters))
+        new += rng.choices(letters, k=max(0, len(own) - len(new)))
+    return text.lower().translate(dict(zip(map(ord, own), new)))
+
+
 def as_bytes(text: str) -> bytes:
     """The lower-case text in UTF-8, filled up to whole windows."""
     data = text.lower().encode("utf-8", "replace")
     return data + bytes([PAD]) * (-len(data) % WINDOW)
 
 
-def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork:
+def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, others: bool = False) -> ByteNetwork:
     """Fit a network on about ``per_language`` documents of each value of ``lang``.
 
     ``labelled`` has doc_id, text and lang; rows without a text or a language are skipped.
     The sample is picked by a hash of doc_id, so every run picks the same documents.
+    With ``others`` the network can also tell texts that are in none of the languages.
     """
     rows = labelled.where("text is not null and lang is not null and text != ''").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    network = ByteNetwork.new(sorted(counts))
+    network = ByteNetwork.new(sorted({*counts, UNDETERMINED} if counts and others else counts))
     if not counts:
         return network
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
@@ -179,8 +222,12 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteN
         .collect()
     )
     windows.sort(key=lambda r: (r["lang"], r["doc_id"] or 0, r["turn"], r["text"]))
-    data = b"".join([as_bytes(r["text"])[:WINDOW] for r in windows])
-    labels = np.array([network.languages.index(r["lang"]) for r in windows])
+    known = [(r["text"], r["lang"]) for r in windows]
+    if others:
+        rng = random.Random(2)
+        known += [(exchange_letters(text, rng), UNDETERMINED) for text, _ in known[::2]]
+    data = b"".join([as_bytes(text)[:WINDOW] for text, _ in known])
+    labels = np.array([network.languages.index(lang) for _, lang in known])
     network.fit(np.frombuffer(data, np.uint8).reshape(-1, WINDOW), labels)
     return network
 
@@ -189,7 +236,8 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1), the pooled probability of that language.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text when no
-    language was learned.  Columns of ``docs`` named like the added ones are replaced.
+    language was learned.  If the network learned to tell them, so are texts in none of the
+    languages, with the share of the text that seems to be in none.  Columns of ``docs`` named like the added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
@@ -198,6 +246,10 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         model = shared.value
         pooled = model.predict([text.as_py() or "" for text in texts])
         best = pooled.argmax(1)
+        if UNDETERMINED in model.languages:
+            other = model.languages.index(UNDETERMINED)
+            best = np.where(pooled[:, other] > MOST_OTHER, other, np.delete(pooled, other, 1).argmax(1))
+            best += (best >= other) & (pooled[:, other] <= MOST_OTHER)
         return pa.StructArray.from_arrays(
             [pa.array([model.languages[i] for i in best], pa.string()), pa.array(pooled[np.arange(len(best)), best])],
             ["lang", "score"],

@@ -52,9 +52,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_copies(_table(spark, folder, "documents"))
 
 
-def learn_languages(docs: DataFrame) -> language.ByteNetwork:
+def learn_languages(docs: DataFrame, others: bool = False) -> language.ByteNetwork:
     """A language network trained on the documents that are not held out."""
-    return language.train(docs.where(~held_out()))
+    return language.train(docs.where(~held_out()), others=others)
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

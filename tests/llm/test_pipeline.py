@@ -35,3 +35,40 @@ def test_encoded_documents_keep_the_order_of_the_mix(spark, tmp_path):
     encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path)), str(tmp_path))
     found = [r["doc_id"] for r in encoded.orderBy("mix_file", "mix_row").collect()]
     assert found == [9, 10, 11, 6, 7, 8, 3, 4, 5, 0, 1, 2]
+
+
+#: One sentence in languages that the documents do not hold.
+FOREIGN = [
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+    "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+    "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar.",
+    "Všichni lidé rodí se svobodní a sobě rovní co do důstojnosti a práv.",
+    "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền lợi.",
+    "人人生而自由,在尊严和权利上一律平等。",
+    "asdkjh qwlekj zxmcn qpwoei rutyal skdjfh zmxnc bvqwoe iruty alskdj fhgzm xncbv",
+]
+
+
+def test_texts_in_other_languages_are_dropped_and_the_rest_stay(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    docs = docs.where("text rlike '\\\\p{L}'").select("doc_id", "text", "lang", "source")
+    foreign = spark.createDataFrame([(-1 - i, text, None, "x") for i, text in enumerate(FOREIGN)], SCHEMA)
+    left = [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs.unionByName(foreign), "").select("doc_id").collect()]
+    assert sum(i >= 0 for i in left) >= 0.99 * docs.count()
+    assert sum(i < 0 for i in left) <= 1
+
+
+def test_stages_leave_clashing_columns_repeated_ids_and_nulls_alone(spark):
+    names = ["score", "lang_pred", "text_sha256", "known", "mix_source", "mix_weight", "mix_blocks", "mix_slot", "component_id"]
+    words = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, "a first text", "en", "a"), (1, words, None, None), (None, "a text without an id", "en", "b"), (0, words + " more", "en", "a")]
+    schema = SCHEMA + "".join(f", {name} string" for name in names)
+    docs = spark.createDataFrame([(*row, *[f"{name} {i}" for name in names]) for i, row in enumerate(rows)], schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns
+        assert set(left.collect()) <= set(docs.collect())
+        if stage is not corpus_pipeline.keep_known_languages:
+            assert left.count() == len(rows)
+            assert stage(spark, docs.limit(0), "").count() == 0
