@@ -8,6 +8,10 @@ extended and pairs of shingles are indexed, which far fewer documents have in co
 Documents with equal sets are one node from the start.  Candidates are first compared with
 one partner of each signature; after that only candidates from different groups are left to
 compare, so a large group of near copies never expands into all its pairs.
+
+Pages of one template share their frequent shingles without being similar.  Two sets with no
+rare shingle in common share at most their frequent ones, which bounds the sizes of the sets
+that a frequent signature can link; holders outside these bounds are never paired.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.staging import stage
@@ -38,6 +42,8 @@ SPARE = 16
 #: have besides, since they fill the first.
 SKETCH, WIDE_SKETCH = 16, 256
 LONG = 1000
+#: More shingles than any set has.
+UNBOUNDED = 2**62
 #: Bytes of text hashed at a time.
 GROUP_BYTES = 2**20
 
@@ -128,18 +134,18 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     Take shingles in order, rare ones before ``frequent`` ones (sorted), until the prefix
     holds more than a similar set may lack: a rare shingle counts one, the frequent shingles
     of a class one less than they are.  A similar set then has a rare shingle in common, or
-    two of one class.
+    two of one class.  Signatures of frequent shingles are odd, those of rare ones even.
     """
     need = spare_shingles(len(shingles), percent) + 1
     if not len(shingles):
         return shingles
     common = _among(shingles, frequent)
     rare, often = shingles[~common], shingles[common]
-    out = [rare[:need]]
+    out = [rare[:need] & ~np.uint64(1)]
     if len(rare) < need:
         small = least_for_pairs(percent)
         if percent * len(shingles) <= 100 * small:
-            out.append(often[: need - len(rare)])
+            out.append(often[: need - len(rare)] | np.uint64(1))
         if len(shingles) >= small:
             # Mixed again, so that classes and the order within them are independent.
             kind = (_mix(often) % np.uint64(CLASSES)).astype(int)
@@ -153,10 +159,16 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
                     break
             if pairs:
                 both = np.array(pairs, np.uint64)
-                out.append(_mix(both[:, 0] * ODD + both[:, 1]))
+                out.append(_mix(both[:, 0] * ODD + both[:, 1]) | np.uint64(1))
     return np.concatenate(out)
 
 
+def reach(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> int:
+    """The largest size of a similar set that shares none of the rare shingles."""
+    # They share at most the frequent ones, and 100 * shared >= p * union.
+    return int(_among(shingles, frequent).sum()) * (100 + percent) // percent - len(shingles)
+
+
 def sketch(shingles: np.ndarray, size: int = SKETCH) -> np.ndarray:
     """Parity bits: sketches of two sets differ in no more bits than the sets in shingles."""
     bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * size), minlength=64 * size) & 1
@@ -271,37 +283,44 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
     def index(i: int, s: np.ndarray) -> tuple:
         wide = sketch(s, WIDE_SKETCH) if len(s) > LONG else np.empty(0, np.int64)
-        return i, len(s), sketch(s), wide, signatures(s, frequent.value, percent)
+        return i, len(s), reach(s, frequent.value, percent), sketch(s), wide, signatures(s, frequent.value, percent)
 
-    columns = ["doc_id", "n", "sketch", "wide", "signatures"]
-    schema = "doc_id long, n long, sketch array<long>, wide array<long>, signatures array<long>"
+    columns = ["doc_id", "n", "reach", "sketch", "wide", "signatures"]
+    schema = "doc_id long, n long, reach long, sketch array<long>, wide array<long>, signatures array<long>"
     indexed = stage(_by_text(docs, words, index, schema, columns)
                     .join(repeats, "doc_id", "left_anti"), "signatures")
-    holders = Window.partitionBy("signature")
+    held = indexed.select("doc_id", "n", "reach", F.explode("signatures").alias("signature"))
+    # A rare shingle in common leaves the sizes open.
+    room = F.when(F.col("signature").bitwiseAND(F.lit(1)) == 0, UNBOUNDED).otherwise(F.col("reach"))
+    bounds = stage(
+        held.groupBy("signature").agg(F.count(F.lit(1)).alias("holders"), F.min("n").alias("least"), F.max(room).alias("most"))
+        .where("holders > 1").drop("holders"), "shared-signatures")
     shared = stage(
-        indexed.select("doc_id", F.size("signatures").alias("many"), F.explode("signatures").alias("signature"))
-        .withColumn("hub", F.max(F.struct("many", "doc_id")).over(holders)["doc_id"])
-        .withColumn("alone", F.count(F.lit(1)).over(holders) == 1)
-        .where(~F.col("alone")).select("signature", "doc_id", "hub"), "shared-signatures")
+        held.withColumn("room", room).join(bounds, "signature").where("room >= least and n <= most")
+        .select("signature", "doc_id", "n", "reach", "room"), "holders")
     about = indexed.select("doc_id", F.struct("n", "sketch").alias("s")).dropDuplicates(["doc_id"])
     wide = indexed.where(F.size("wide") > 0).select("doc_id", F.struct("n", "wide").alias("s")).dropDuplicates(["doc_id"])
 
     # First compare each document with one holder of each of its signatures.  The holder with
-    # the most signatures has the fewest shingles of its own, so it is close to most others.
-    near = shared.where("doc_id != hub").select(F.col("doc_id").alias("b"), F.col("hub").alias("a")).distinct()
+    # the greatest reach for its size has the fewest shingles of its own, so it is close to most others.
+    best = F.max(F.struct(F.col("reach") / F.col("n"), "doc_id", "n", "room"))
+    hubs = shared.groupBy("signature").agg(best.alias("hub"))
+    near = shared.join(hubs, "signature").where("doc_id != hub.doc_id and n <= hub.room and hub.n <= room")
+    near = near.select(F.col("doc_id").alias("b"), F.col("hub.doc_id").alias("a")).distinct()
     near = near.join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(~_apart("x", "y", percent)).select("a", "b")
     links = stage(_verify(near, wide, docs, words, percent), "first-links")
     groups = connected_components(links)
 
     # Then compare what shares a signature but is in different groups so far.
     held = (
-        shared.select("signature", "doc_id").join(groups.toDF("doc_id", "g"), "doc_id", "left")
+        shared.select("signature", "doc_id", "n", "room").join(groups.toDF("doc_id", "g"), "doc_id", "left")
         .withColumn("g", F.coalesce("g", "doc_id"))
     )
     mixed = held.groupBy("signature").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo != hi").select("signature")
-    held = stage(held.join(mixed, "signature", "left_semi").join(about, "doc_id").select("signature", "doc_id", "g", "s"), "undecided")
-    a, b = held.toDF("signature", "a", "ga", "x"), held.toDF("signature", "b", "gb", "y")
-    more = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & ~_apart("x", "y", percent)).select("a", "b")
+    held = stage(held.join(mixed, "signature", "left_semi").join(about, "doc_id").select("signature", "doc_id", "g", "room", "s"), "undecided")
+    a, b = held.toDF("signature", "a", "ga", "ra", "x"), held.toDF("signature", "b", "gb", "rb", "y")
+    fits = (F.col("x.n") <= F.col("rb")) & (F.col("y.n") <= F.col("ra"))
+    more = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & fits & ~_apart("x", "y", percent)).select("a", "b")
     groups = connected_components(links.unionByName(_verify(more, wide, docs, words, percent)))
 
     labels = nodes.join(groups, "node", "left").select("known", F.coalesce("component", "node").alias("component_id"))

@@ -47,6 +47,26 @@ def test_near_copies_equal_brute_force(spark, rule):
     assert found == brute_force(rows, *rule)
 
 
+def template_pages(count, own, rng):
+    """Pages that share a text of 200 words and end in ``own(page)`` words of their own."""
+    shared = " ".join(f"shared{i}" for i in range(200))
+    return [(i, shared + "".join(f" own{rng.random()}" for _ in range(own(i)))) for i in range(count)]
+
+
+def test_pages_of_a_template_equal_brute_force(spark):
+    rows = template_pages(150, lambda i: 8 + i % 40 if i % 3 else 19, random.Random(3))
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_force(rows)
+    assert 1 < len({component for _, component in found.values()}) < 150
+
+
+def test_pages_of_a_template_that_are_not_similar_stay_apart(spark):
+    # All pairs of these pages would be 12 million; each has a similarity of 0.84.
+    rows = template_pages(5000, lambda i: 19, random.Random(4))
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert found.where("doc_id != component_id").count() == 0
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
 
