@@ -29,12 +29,15 @@ from matchlake.operators.clean import (
     LINEUP_COUNTS,
     canonical_lookup,
     clean_player_feed,
+    collapse_games,
     with_canonical,
 )
 from matchlake.rules import SUBSTITUTE
 from matchlake.schemas import LINEUPS, MATCHES, PLAYER_STATS
 
 NATURAL_KEY = ("season", "date", "home_team", "away_team")
+#: The values of a stored match that later deliveries may correct.
+CORRECTED = ("home_score", "away_score", "home_xg", "away_xg")
 _REQUIRED = ("date", "home_team", "away_team", "home_goals", "away_goals")
 
 
@@ -75,6 +78,26 @@ def new_matches(collapsed: DataFrame, stored: DataFrame | None) -> DataFrame:
     return rows.select(*MATCHES.fieldNames())
 
 
+def corrections(match_feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored matches whose scores or xG differ from the latest delivered ones, with old and new values.
+
+    Each value is the last non-null one of the match's game, so a null never replaces a value.
+    """
+    sources = dict(zip(CORRECTED, ("home_goals", "away_goals", "home_xg", "away_xg")))
+    latest = match_feed.where(F.col("game_id").isNotNull()).groupBy("season", "game_id").agg(*[
+        F.max_by(value, F.when(value.isNotNull(), F.col("src_row"))).alias(f"latest_{c}")
+        for c, value in ((c, exact_decimal(source) if c.endswith("xg") else F.col(source)) for c, source in sources.items())
+    ])
+    games = valid_games(collapse_games(match_feed)).groupBy(*NATURAL_KEY).agg(F.min("game_id").alias("game_id"))
+    both = stored.join(games, list(NATURAL_KEY)).join(latest, ["season", "game_id"])
+    old_new = [
+        column for c in CORRECTED
+        for column in (F.col(c).alias(f"old_{c}"), F.coalesce(f"latest_{c}", c).alias(f"new_{c}"))
+    ]
+    differs = " or ".join(f"not (old_{c} <=> new_{c})" for c in CORRECTED)
+    return both.select(*NATURAL_KEY, *old_new).where(differs)
+
+
 def id_collisions(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Ids shared by two different natural keys among new rows or between new and stored rows."""
     keys = new.select("id", *NATURAL_KEY).unionByName(

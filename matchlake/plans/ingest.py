@@ -24,8 +24,10 @@ from matchlake.functions.metrics import SeasonCounter
 from matchlake.functions.staging import checkpoint_root, scratch_folder, stage
 from matchlake.operators.clean import Lookup, canonical_lookup, collapse_games
 from matchlake.operators.load import (
+    CORRECTED,
     NATURAL_KEY,
     assert_unique_ids,
+    corrections,
     lineup_links,
     lineups_table_rows,
     new_matches,
@@ -34,7 +36,7 @@ from matchlake.operators.load import (
     rows_not_stored,
 )
 from matchlake.sources.feeds import Feeds, for_seasons
-from matchlake.sources.warehouse import CHILD_TABLES, RUN_LOG_TABLE, Tables, Warehouse, by_season
+from matchlake.sources.warehouse import CHILD_TABLES, PENDING_TABLE, RUN_LOG_TABLE, Tables, Warehouse, by_season
 
 QUARANTINE_TABLE = "quarantine"
 
@@ -235,6 +237,7 @@ def delete_matches(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame
     """
     checkpoint_root(spark)
     wh = Warehouse(spark, root)
+    finish_update(wh)
     matches = wh.read("matches")
     doomed = stage(
         matches.join(keys.select(*NATURAL_KEY).distinct(), list(NATURAL_KEY), "left_semi")
@@ -254,3 +257,35 @@ def delete_matches(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame
         )
         wh.replace_seasons(kept, "matches", seasons)
     return wh.row_counts()
+
+
+def apply_corrections(spark: SparkSession, match_feed: DataFrame, root: str) -> DataFrame:
+    """Give stored matches the latest scores and xG of the feed; returns the matches that changed.
+
+    Keys and ids stay, so player and lineup rows still link.  The new rows are written aside
+    first, and a run that stopped while it replaced seasons is completed by the next one,
+    which then reports only its own changes.
+    """
+    checkpoint_root(spark)
+    wh = Warehouse(spark, root)
+    finish_update(wh)
+    stored = wh.read("matches")
+    changes = stage(corrections(match_feed, stored), "corrections")
+    seasons = sorted(r["season"] for r in changes.select("season").distinct().collect())
+    if seasons:
+        changed = F.col("new_home_score").isNotNull()
+        values = [F.when(changed, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in CORRECTED]
+        updated = for_seasons(stored, seasons).join(changes, list(NATURAL_KEY), "left").select("id", *NATURAL_KEY, *values)
+        updated.write.mode("overwrite").parquet(wh.path(PENDING_TABLE))
+        finish_update(wh)
+    return changes
+
+
+def finish_update(wh: Warehouse) -> None:
+    """Put pending match rows in place of the stored ones with their keys; other matches stay."""
+    pending = wh.read(PENDING_TABLE, schema=schemas.MATCHES)
+    seasons = sorted(r["season"] for r in pending.select("season").distinct().collect())
+    if seasons:
+        others = for_seasons(wh.read("matches"), seasons).join(pending.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti")
+        wh.replace_seasons(stage(pending.unionByName(others), "updated-matches"), "matches", seasons)
+        wh.clear_pending()

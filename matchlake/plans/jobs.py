@@ -175,6 +175,14 @@ def ignored_corrections(spark: SparkSession, root: str, cutoff=None) -> DataFram
     return diagnostics.ignored_corrections(f.match, cutoff)
 
 
+def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Store the matches of the feed, then bring them up to date; returns what changed."""
+    f = _feeds(spark, root)
+    wh = _scratch(spark, "warehouse")
+    Warehouse(spark, wh).append(ingest.first_load(f).matches, "matches")
+    return ingest.apply_corrections(spark, f.match, wh)
+
+
 def repeated_player_rows(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.repeated_player_rows(read_player_feed(spark, root))
 
@@ -340,6 +348,13 @@ def link_players(spark: SparkSession, root: str) -> DataFrame:
     return _linked_players(f, ingest.first_load(f).matches)
 
 
+def lineup_strength(spark: SparkSession, root: str) -> DataFrame:
+    """What the starters of every match had produced before it."""
+    f = _feeds(spark, root)
+    t = ingest.first_load(f)
+    return players.lineup_strength(t.matches, t.player_stats, t.lineups, f.aliases)
+
+
 def _linked_players(f: src.Feeds, matches: DataFrame) -> DataFrame:
     links = load.lineup_links(f.lineup, matches, f.aliases, f.overrides)
     return players.link_players(f.player, _collapse(f.match), matches, f.aliases, links)

@@ -60,6 +60,8 @@ class Tables:
 
 #: Cutoffs of the finished incremental runs.
 RUN_LOG_TABLE = "_ingest_runs"
+#: Match rows that an update is about to put in place of the stored ones; empty between updates.
+PENDING_TABLE = "_pending_matches"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -135,6 +137,8 @@ class Warehouse:
 
     def reset(self) -> None:
         """Replace all three tables with empty ones, children first, and forget finished incremental runs."""
+        if path_exists(self.spark, self.path(PENDING_TABLE)):
+            self.clear_pending()
         for name in (*CHILD_TABLES, "matches"):
             empty = empty_frame(self.spark, schemas.WAREHOUSE_TABLES[name])
             # Static, whatever the session says: a dynamic overwrite would keep every partition.
@@ -142,6 +146,10 @@ class Warehouse:
         if path_exists(self.spark, self.path(RUN_LOG_TABLE)):
             empty_frame(self.spark, schemas.INGEST_RUN_LOG).write.mode("overwrite").parquet(self.path(RUN_LOG_TABLE))
 
+    def clear_pending(self) -> None:
+        """Forget the pending match rows."""
+        empty_frame(self.spark, schemas.MATCHES).write.mode("overwrite").parquet(self.path(PENDING_TABLE))
+
     def row_counts(self) -> DataFrame:
         """(table_name, season, rows) for every season present in each table."""
         return table_row_counts(self.tables())

@@ -190,3 +190,40 @@ def test_match_sheet_shows_one_game(spark):
     ]
     assert rows[0].team == "A v B" and rows[0].detail == "2020-08-01 20:00 2-1 xg 1.0-1.0"
     assert rows[1].detail == "minutes 90 goals 1 xg 0.5" and rows[4].detail == "position Forward fouls 0"
+
+
+def test_lineup_strength_equals_brute_force(spark):
+    rng = random.Random(12)
+    teams, squad = ["Átl", "B", "C"], ["José", "JOSE ", "Ann", "Bo", "Unknown Player", "Cy", "Di"]
+    canonical = {"Átl": "Atl"}
+    matches, stats, lineups = [], [], []
+    for i in range(40):
+        home, away = rng.sample(teams, 2) if i % 2 == 0 else (away, home)
+        day = date(2020, 1, 1) + timedelta(i // 2)
+        matches.append({"id": i, "season": str(2020 + i // 20), "date": day, "home_team": home, "away_team": away, "home_score": 1, "away_score": 0})
+        for team in (home, away):
+            for name in rng.choices(squad, k=5):
+                xg = rng.choice([None, Decimal("0.25"), Decimal("0.5")])
+                stats.append({"match_id": i, "season": matches[-1]["season"], "team": team, "player_name": name, "minutes": rng.choice([0, 45, 90]), "xg": xg, "xa": Decimal(1)})
+                lineups.append({"match_id": i, "season": matches[-1]["season"], "team": canonical.get(team, team), "player_name": rng.choice(squad), "is_starter": rng.random() < 0.7})
+    tables = [frame(spark, schema, rows) for schema, rows in ((schemas.MATCHES, matches), (schemas.PLAYER_STATS, stats), (schemas.LINEUPS, lineups))]
+    found = players.lineup_strength(*tables, spark.createDataFrame([*canonical.items()], schemas.TEAM_ALIASES)).collect()
+
+    dates = {m["id"]: m["date"] for m in matches}
+    expected = {}
+    for m in matches:
+        for side in ("home", "away"):
+            team = canonical.get(m[f"{side}_team"], m[f"{side}_team"])
+            starters = {names.plain(r["player_name"]) for r in lineups if (r["match_id"], r["team"], r["is_starter"]) == (m["id"], team, True)} - {"unknown player"}
+            rates = []
+            for name in starters:
+                past = [r for r in stats if names.plain(r["player_name"]) == name and canonical.get(r["team"], r["team"]) == team and dates[r["match_id"]] < m["date"]]
+                minutes = sum(r["minutes"] for r in past)
+                if minutes:
+                    rates.append((sum(float(r["xg"] or 0) for r in past) * 90 / minutes, len(past) * 90 / minutes))
+            if starters:
+                totals = [sum(column) for column in zip(*rates)] or [None, None]
+                expected[m["season"], m["date"], m["home_team"], m["away_team"], side] = (len(starters), len(rates), *totals)
+    assert sorted(tuple(r)[:5] for r in found) == sorted(expected)
+    for row in found:
+        assert tuple(row)[5:9] == pytest.approx(expected[tuple(row)[:5]])

@@ -130,3 +130,56 @@ def test_a_season_label_may_hold_a_slash(spark):
     keys = Warehouse(spark, root).read("matches").select("season", "date", "home_team", "away_team")
     ingest.delete_matches(spark, root, keys)
     assert Warehouse(spark, root).row_counts().collect() == []
+
+
+def corrected_feed(spark):
+    """The golden feed with later deliveries: a new xG without scores, and a game under another name."""
+    return golden.match_feed(spark, golden.MATCH_ROWS + [
+        (7, "2023", 3, datetime(2024, 1, 6, 18, 0), "Northgate", "Ashford", None, None, float("nan"), 0.45),
+        (8, "2023", 4, datetime(2024, 1, 14, 18, 0), "Ashford FC", "Eastvale", 2, 1, 1.10, 0.90),
+    ])
+
+
+def stored_matches(spark, root):
+    return {r["home_team"]: tuple(r) for r in Warehouse(spark, root).read("matches").collect()}
+
+
+def test_corrections_update_values_and_keep_ids(spark, root):
+    feeds = golden.feeds(spark)
+    ingest.ingest_seasons(spark, feeds, root)
+    before = stored_matches(spark, root)
+    changes = {r["home_team"]: tuple(float(v) for v in r[4:]) for r in ingest.apply_corrections(spark, corrected_feed(spark), root).collect()}
+    assert changes == {
+        "Bexley Rovers": (0, 9, 2, 9, 0.6, 0.6, 1.75, 9.99),
+        "Northgate": (3, 3, 0, 0, 2.5, 2.5, 0.3, 0.45),
+    }
+    after = stored_matches(spark, root)
+    assert {team: row[:4] for team, row in after.items()} == {team: row[:4] for team, row in before.items()}
+    assert {team for team in after if after[team] != before[team]} == set(changes)
+    assert ingest.apply_corrections(spark, corrected_feed(spark), root).count() == 0
+    ingest.ingest_seasons(spark, feeds, root)
+    assert stored_matches(spark, root) == after
+    assert quality.ghost_ids(Warehouse(spark, root).tables()).count() == 0
+
+
+def test_a_stopped_correction_loses_no_match(spark, root, monkeypatch):
+    ingest.ingest_seasons(spark, golden.feeds(spark), root)
+
+    def stop(warehouse, df, name, seasons):
+        # The season is gone and the new files are not there yet.
+        replace(warehouse, df.where("false"), name, seasons)
+        raise RuntimeError("stopped")
+
+    replace = Warehouse.replace_seasons
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "replace_seasons", stop)
+        with pytest.raises(RuntimeError):
+            ingest.apply_corrections(spark, corrected_feed(spark), root)
+    assert not stored_matches(spark, root)
+    assert ingest.apply_corrections(spark, corrected_feed(spark), root).count() == 0
+    assert counts(spark, root)["matches", "2023"] == 5
+    assert stored_matches(spark, root)["Bexley Rovers"][4:6] == (9, 9)
+
+
+def test_corrections_of_an_empty_warehouse(spark, root):
+    assert ingest.apply_corrections(spark, corrected_feed(spark), root).count() == 0
