@@ -9,6 +9,7 @@ The fitted sentence scores then point at the sentences that made a document toxi
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.staging import stage
+
 #: Labelled documents sampled for training, toxic and clean.
 SAMPLE_TOXIC, SAMPLE_CLEAN = 3000, 6000
 #: Words and word beginnings that get a weight, and how many toxic documents must hold each.
@@ -81,36 +84,30 @@ class SentenceModel:
         return score
 
 
-def fit(texts: list[str], toxic: np.ndarray, prior: float) -> SentenceModel:
-    """Fit word weights to document labels; ``prior`` is the share of toxic documents at large."""
-    if not len(toxic) or toxic.all() or not toxic.any():
-        return SentenceModel(bias=9.0 if len(toxic) and toxic.all() else -9.0)
-    holders: dict[str, list[int]] = {}
-    for text, label in zip(texts, toxic):
-        for f in {f for word in set(BREAK.sub(" ", text).split(" ")) for f in features(word)}:
-            holders.setdefault(f, [0, 0])[label] += 1
-    # Keep the features whose presence tells most about the label.
+def fit(sentences: list[list[tuple[list[int], int]]], toxic: np.ndarray, names: list[str], prior: float) -> SentenceModel:
+    """Fit the weights of the features ``names`` to document labels.
+
+    A document is a list of (numbers of the features in a sentence, how many sentences have just
+    these); ``prior`` is the share of toxic documents at large.
+    """
     bad, good = toxic.sum(), len(toxic) - toxic.sum()
-    gain = {f: (b / bad - g / good) / np.sqrt((b + g) / len(toxic)) for f, (g, b) in holders.items() if b >= LEAST_DOCUMENTS}
-    names = sorted(gain, key=lambda f: (-gain[f], f))[:FEATURES]
-    number = {f: i for i, f in enumerate(names)}
-    columns, rows, owner = [], [], []
-    for doc, text in enumerate(texts):
-        for sentence in BREAK.split(text):
-            found = [number[f] for word in sentence.split(" ") for f in features(word) if f in number]
-            columns += found
-            rows += [len(owner)] * len(found)
+    columns, rows, owner, times = [], [], [], []
+    for doc, found in enumerate(sentences):
+        for numbers, count in found:
+            columns += numbers
+            rows += [len(owner)] * len(numbers)
             owner.append(doc)
-    columns, rows, owner = np.array(columns, np.intp), np.array(rows, np.intp), np.array(owner)
+            times.append(count)
+    columns, rows, owner, times = np.array(columns, np.intp), np.array(rows, np.intp), np.array(owner), np.array(times)
     weights, bias = np.zeros(len(names)), -5.0
     scale = np.where(toxic == 1, prior / (bad / len(toxic)), (1 - prior) / (good / len(toxic))) / len(toxic)
     squares, bias_square = np.full(len(names), 1e-8), 1e-8
     for _ in range(STEPS):
         odds = bias + np.bincount(rows, weights[columns], len(owner))
         p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(toxic)))
+        clean = np.exp(np.bincount(owner, times * np.log1p(-np.minimum(p, 1 - 1e-12)), len(toxic)))
         slope = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) * scale
-        error = slope[owner] * p
+        error = slope[owner] * p * times
         gradient = np.bincount(columns, error[rows], len(names)) + DECAY * weights
         squares += gradient**2
         bias_square += error.sum() ** 2
@@ -124,6 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, toxic_docs: int = SAMPLE_TOXIC, cl
 
     Rows without a label are skipped and a null text counts as empty.  A hash of doc_id
     picks the sample, so every run picks the same documents; only its ids go to the texts.
+    The texts stay on the executors, which send the numbers of the features in each sentence.
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -131,10 +129,39 @@ def train(docs: DataFrame, labels: DataFrame, toxic_docs: int = SAMPLE_TOXIC, cl
     share = F.when(F.col("toxic") == 1, min(1.0, bound[1] / counts.get(1, 1))).otherwise(min(1.0, bound[0] / counts.get(0, 1)))
     picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
     text = F.coalesce("text", F.lit("")).alias("text")
-    sample = docs.select("doc_id", text).join(F.broadcast(picked), "doc_id").collect()
-    sample.sort(key=lambda r: (r["doc_id"], r["text"]))
+    sample = stage(docs.select("doc_id", text).join(F.broadcast(picked), "doc_id"), "toxicity-sample")
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    bad, good = sizes.get(1, 0), sizes.get(0, 0)
+    if not bad or not good:
+        return SentenceModel(bias=9.0 if bad else -9.0)
+
+    @F.arrow_udf("array<string>")
+    def held(texts: pa.Array) -> pa.Array:
+        words = (set(BREAK.sub(" ", text.as_py()).split(" ")) for text in texts)
+        return pa.array([list({f for word in found for f in features(word)}) for found in words], pa.list_(pa.string()))
+
+    # Keep the features whose presence tells most about the label.
+    holders = sample.select("toxic", F.explode(held("text")).alias("feature")).groupBy("feature").agg(
+        F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")
+    ).where(F.col("bad") >= LEAST_DOCUMENTS)
+    gain = (F.col("bad") / bad - (F.col("all") - F.col("bad")) / good) / F.sqrt(F.col("all") / (bad + good))
+    names = [r["feature"] for r in holders.orderBy(gain.desc(), "feature").limit(FEATURES).collect()]
+    number = {f: i for i, f in enumerate(names)}
+
+    @F.arrow_udf("array<struct<numbers array<int>, times int>>")
+    def numbered(texts: pa.Array) -> pa.Array:
+        out = []
+        for text in texts:
+            found = Counter(
+                tuple(sorted(number[f] for word in sentence.split(" ") for f in features(word) if f in number))
+                for sentence in BREAK.split(text.as_py())
+            )
+            out.append([{"numbers": list(numbers), "times": times} for numbers, times in sorted(found.items())])
+        return pa.array(out, pa.list_(pa.struct([("numbers", pa.list_(pa.int32())), ("times", pa.int32())])))
+
+    rows = sorted(tuple(r) for r in sample.select("doc_id", "toxic", numbered("text")).collect())
     prior = counts.get(1, 0) / max(1, sum(counts.values()))
-    return fit([r["text"] for r in sample], np.array([r["toxic"] for r in sample], int), prior)
+    return fit([found for _, _, found in rows], np.array([label for _, label, _ in rows], int), names, prior)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
